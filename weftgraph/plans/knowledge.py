@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.operators import triples
+from weftgraph.plans import links as _links_sql
 from weftgraph.operators.ranking import LinkGraph
 from weftgraph.sources.loaders import load_facts as _load_facts
 from weftgraph.sources.tables import read_table
@@ -122,3 +123,45 @@ def entity_links(facts: DataFrame) -> DataFrame:
 def fact_entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of entities over subject-to-object links, 9 updates."""
     return LinkGraph(entity_links(statements(spark, data_dir))).pagerank(9)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over a table named facts.
+
+LOADED_FACTS_SQL = "SELECT s, p, o FROM facts WHERE o IS NOT NULL"
+
+SUBJECT_LOOKUP_SQL = (
+    "SELECT s AS x FROM facts WHERE p = '<hasCapital>' AND o = '<Velmora>' AND s IS NOT NULL"
+)
+
+DESCRIBE_SUBJECT_SQL = (
+    "SELECT p, o FROM facts WHERE s = '<Velmora>' AND p IS NOT NULL AND o IS NOT NULL"
+)
+
+STAR_JOIN_SQL = """SELECT a.s AS x, b.o AS z
+FROM facts a JOIN facts b ON a.s = b.s
+WHERE a.p = '<livesIn>' AND a.o = '<Velmora>' AND b.p = '<isLeaderOf>' AND b.o IS NOT NULL"""
+
+CHAIN_JOIN_SQL = """SELECT a.o AS y, a.s AS x
+FROM facts a JOIN facts b ON a.o = b.s
+WHERE a.p = '<playsFor>' AND b.p = '<isLocatedIn>' AND b.o = '<Kaldoria>' AND a.s IS NOT NULL"""
+
+PATTERN_MATCH_SQL = """SELECT l.s AS x, l.o AS c, w.o AS g
+FROM facts l JOIN facts k ON l.o = k.s JOIN facts w ON w.s = l.s
+WHERE l.p = '<livesIn>' AND k.p = '<isLocatedIn>' AND k.o = '<Kaldoria>'
+  AND w.p = '<worksAt>' AND w.o IS NOT NULL"""
+
+STATEMENT_COUNT_SQL = "SELECT count(*) AS n FROM facts"
+
+TRIPLE_REPORT_SQL = f"""SELECT 'q1' AS query, x AS a, CAST(NULL AS VARCHAR) AS b FROM ({SUBJECT_LOOKUP_SQL})
+UNION ALL SELECT 'q2', p, o FROM ({DESCRIBE_SUBJECT_SQL})
+UNION ALL SELECT 'q3', x, z FROM ({STAR_JOIN_SQL})
+UNION ALL SELECT 'q4', y, x FROM ({CHAIN_JOIN_SQL})"""
+
+_ENTITY_LINK_CTES = """lc AS (SELECT DISTINCT s AS src, o AS dst FROM facts
+        WHERE o IS NOT NULL AND starts_with(o, '<') AND ends_with(o, '>')),
+deg AS (SELECT src, count(*) AS d FROM lc GROUP BY src),
+e AS (SELECT lc.src, lc.dst, CAST(1.0 AS DOUBLE) / deg.d AS w FROM lc JOIN deg USING (src)),
+v AS (SELECT src AS id FROM lc UNION SELECT dst FROM lc)"""
+
+ENTITY_PAGERANK_9_SQL = _links_sql._pagerank_sql(9, links_ctes=_ENTITY_LINK_CTES)

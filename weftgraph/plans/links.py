@@ -198,3 +198,139 @@ def rank_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def link_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: pr4, pr9, delta, converged rank, hub and authority."""
     return rank_report(spark, data_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over a table named links, with every update
+# or round unrolled into its own CTE.
+
+_LINK_CTES = """lc AS (SELECT DISTINCT src, dst FROM links WHERE src <> '' AND dst <> ''),
+deg AS (SELECT src, count(*) AS d FROM lc GROUP BY src),
+e AS (SELECT lc.src, lc.dst, CAST(1.0 AS DOUBLE) / deg.d AS w FROM lc JOIN deg USING (src)),
+v AS (SELECT src AS id FROM lc UNION SELECT dst FROM lc)"""
+
+# Updates unrolled for the converging runs; enough for every table at hand.
+_UNROLLED_UPDATES = 40
+
+
+def _rank_ctes(updates: int, keep_all: bool = False) -> str:
+    start = "SELECT id FROM v" if keep_all else "SELECT DISTINCT src AS id FROM lc"
+    ctes = [f"r0 AS (SELECT id, CAST(1.0 AS DOUBLE) AS score FROM ({start}) AS s)"]
+    for k in range(1, updates + 1):
+        sums = (
+            f"SELECT e.dst AS id, sum(r.score * e.w) AS t FROM r{k - 1} AS r "
+            "JOIN e ON r.id = e.src GROUP BY e.dst"
+        )
+        if keep_all:
+            ctes.append(
+                f"r{k} AS (SELECT v.id, 0.15 + 0.85 * coalesce(s.t, 0.0) AS score "
+                f"FROM v LEFT JOIN ({sums}) AS s ON s.id = v.id)"
+            )
+        else:
+            ctes.append(f"r{k} AS (SELECT id, 0.15 + 0.85 * t AS score FROM ({sums}) AS s)")
+    return ",\n".join(ctes)
+
+
+def _pagerank_sql(updates: int, keep_all: bool = False, links_ctes: str = _LINK_CTES) -> str:
+    return f"WITH {links_ctes},\n{_rank_ctes(updates, keep_all)}\nSELECT id, score FROM r{updates}"
+
+
+def _converged_sql(criterion: str, links_ctes: str = _LINK_CTES) -> str:
+    n = _UNROLLED_UPDATES
+    if criterion == "total":
+        totals = ["SELECT 0 AS k, CAST(count(*) AS DOUBLE) AS s FROM r0"] + [
+            f"SELECT {k}, coalesce(sum(score), 0.0) FROM r{k}" for k in range(1, n + 1)
+        ]
+        stop = (
+            "stop AS (SELECT min(b.k) AS k FROM tot AS a JOIN tot AS b ON b.k = a.k + 1, nv "
+            "WHERE abs(b.s - a.s) <= 0.001 * nv.n)"
+        )
+    else:
+        totals = [
+            f"SELECT {k} AS k, coalesce(sum(abs(coalesce(b.score, 0.0) - coalesce(a.score, 0.0))), 0.0) AS s "
+            f"FROM r{k - 1} AS a FULL OUTER JOIN r{k} AS b ON a.id = b.id"
+            for k in range(1, n + 1)
+        ]
+        stop = "stop AS (SELECT min(k) AS k FROM tot, nv WHERE tot.s <= 0.001 * nv.n)"
+    all_ranks = " UNION ALL ".join(f"SELECT {k} AS k, id, score FROM r{k}" for k in range(1, n + 1))
+    return (
+        f"WITH {links_ctes},\n{_rank_ctes(n)},\n"
+        f"nv AS (SELECT count(*) AS n FROM v),\n"
+        f"tot AS ({' UNION ALL '.join(totals)}),\n{stop},\n"
+        f"ranks AS ({all_ranks})\n"
+        "SELECT id, score, CAST(ranks.k AS INTEGER) AS updates FROM ranks JOIN stop ON ranks.k = stop.k"
+    )
+
+
+def _hits_ctes(rounds: int, norm: str) -> str:
+    def rescale(name: str) -> str:
+        if norm == "sqrt":
+            x = f"sqrt(x / (SELECT sum(x * x) FROM {name}_raw))"
+        else:
+            x = f"x / sqrt((SELECT sum(x * x) FROM {name}_raw))"
+        return f"{name} AS (SELECT id, {x} AS x FROM {name}_raw)"
+
+    ctes = ["h0 AS (SELECT DISTINCT src AS id, CAST(1.0 AS DOUBLE) AS x FROM lc)"]
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"a{k}_raw AS (SELECT lc.dst AS id, sum(h.x) AS x FROM h{k - 1} AS h "
+            "JOIN lc ON h.id = lc.src GROUP BY lc.dst)"
+        )
+        ctes.append(rescale(f"a{k}"))
+        ctes.append(
+            f"h{k}_raw AS (SELECT lc.src AS id, sum(a.x) AS x FROM a{k} AS a "
+            "JOIN lc ON a.id = lc.dst GROUP BY lc.src)"
+        )
+        ctes.append(rescale(f"h{k}"))
+    return ",\n".join(ctes)
+
+
+def _hits_sql(rounds: int = 10, norm: str = "sqrt") -> str:
+    return (
+        f"WITH {_LINK_CTES},\n{_hits_ctes(rounds, norm)}\n"
+        f"SELECT v.id, h.x AS hub, a.x AS authority FROM v "
+        f"LEFT JOIN h{rounds} AS h ON h.id = v.id LEFT JOIN a{rounds} AS a ON a.id = v.id"
+    )
+
+
+def _top_sql(inner: str, k: int, col: str) -> str:
+    return (
+        f"SELECT CAST(row_number() OVER (ORDER BY round({col}, 9) DESC, id) AS INTEGER) AS rank, "
+        f"id, {col} FROM ({inner}) AS t WHERE {col} IS NOT NULL "
+        f"ORDER BY round({col}, 9) DESC, id LIMIT {k}"
+    )
+
+
+DISTINCT_LINKS_SQL = "SELECT DISTINCT src, dst FROM links WHERE src <> '' AND dst <> ''"
+
+OUT_ADJACENCY_SQL = f"""WITH {_LINK_CTES}
+SELECT src AS id, list_sort(list(DISTINCT dst)) AS neighbors, CAST(count(DISTINCT dst) AS INTEGER) AS degree
+FROM lc GROUP BY src"""
+
+IN_ADJACENCY_SQL = f"""WITH {_LINK_CTES}
+SELECT dst AS id, list_sort(list(DISTINCT src)) AS neighbors, CAST(count(DISTINCT src) AS INTEGER) AS degree
+FROM lc GROUP BY dst"""
+
+VERTEX_COUNT_SQL = f"WITH {_LINK_CTES}\nSELECT count(*) AS n FROM v"
+
+PAGERANK_4_SQL = _pagerank_sql(4)
+PAGERANK_9_SQL = _pagerank_sql(9)
+PAGERANK_KEEP_ALL_9_SQL = _pagerank_sql(9, keep_all=True)
+PAGERANK_TOP10_SQL = _top_sql(PAGERANK_9_SQL, 10, "score")
+PAGERANK_TOP_BY_ID_SQL = f"SELECT id, score FROM ({PAGERANK_4_SQL}) AS t ORDER BY id DESC LIMIT 10"
+PAGERANK_DELTA_SQL = f"""WITH {_LINK_CTES},
+{_rank_ctes(9)}
+SELECT r4.id, abs(r4.score - r9.score) AS delta FROM r4 JOIN r9 ON r4.id = r9.id"""
+PAGERANK_TOTAL_CONVERGED_SQL = _converged_sql("total")
+PAGERANK_L1_CONVERGED_SQL = _converged_sql("l1")
+
+HITS_SQRT_SQL = _hits_sql(10, "sqrt")
+HITS_L2_SQL = _hits_sql(10, "l2")
+HITS_TOP_HUBS_SQL = _top_sql(HITS_SQRT_SQL, 5, "hub")
+HITS_TOP_AUTHORITIES_SQL = _top_sql(HITS_SQRT_SQL, 5, "authority")
+
+LINK_RANK_REPORT_SQL = f"""WITH pr AS ({PAGERANK_DELTA_SQL.replace("SELECT r4.id, abs(r4.score - r9.score) AS delta FROM r4 JOIN r9 ON r4.id = r9.id", "SELECT v.id, r4.score AS pr4, r9.score AS pr9 FROM v LEFT JOIN r4 ON r4.id = v.id LEFT JOIN r9 ON r9.id = v.id")}),
+conv AS ({PAGERANK_TOTAL_CONVERGED_SQL}),
+hits AS ({HITS_SQRT_SQL})
+SELECT pr.id, pr4, pr9, abs(pr4 - pr9) AS delta, conv.score AS pr_conv, hub, authority
+FROM pr LEFT JOIN conv ON conv.id = pr.id LEFT JOIN hits ON hits.id = pr.id"""

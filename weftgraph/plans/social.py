@@ -123,3 +123,54 @@ def social_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def social_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: truncated mean neighbour age and attributes."""
     return social_report(spark, data_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over tables named members and ties.
+
+_GRAPH_CTES = """mem AS (
+  SELECT id, first_name, last_name, age FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY first_name ASC NULLS FIRST,
+                                 last_name ASC NULLS FIRST, age ASC NULLS FIRST) AS rn
+    FROM members) AS ranked_members
+  WHERE rn = 1),
+tie AS (SELECT DISTINCT src, dst, kind, strength FROM ties),
+trip AS (
+  SELECT t.src, t.dst, t.kind, t.strength,
+         a.first_name AS src_first_name, a.last_name AS src_last_name, a.age AS src_age,
+         b.first_name AS dst_first_name, b.last_name AS dst_last_name, b.age AS dst_age
+  FROM tie AS t LEFT JOIN mem AS a ON a.id = t.src LEFT JOIN mem AS b ON b.id = t.dst)"""
+
+RESOLVED_MEMBERS_SQL = f"WITH {_GRAPH_CTES}\nSELECT id, first_name, last_name, age FROM mem"
+
+TIES_WITH_KNOWN_ENDS_SQL = f"""WITH {_GRAPH_CTES},
+ids AS (SELECT DISTINCT id FROM members)
+SELECT src, dst, kind, strength,
+       CAST((src IN (SELECT id FROM ids)) AS INTEGER) + CAST((dst IN (SELECT id FROM ids)) AS INTEGER) AS known_ends
+FROM tie"""
+
+TRIPLETS_SQL = f"WITH {_GRAPH_CTES}\nSELECT * FROM trip"
+
+FIRST_ILSABET_SQL = f"""WITH {_GRAPH_CTES}
+SELECT id, first_name, last_name, age FROM mem WHERE first_name = 'Ilsabet' ORDER BY id LIMIT 1"""
+
+ILSABET_TIE_COUNT_SQL = f"""WITH {_GRAPH_CTES}
+SELECT count(*) AS n FROM trip WHERE src_first_name = 'Ilsabet' OR dst_first_name = 'Ilsabet'"""
+
+ILSABET_FRIEND_NAMES_SQL = f"""WITH {_GRAPH_CTES}
+SELECT CASE WHEN src_first_name = 'Ilsabet' THEN dst_first_name ELSE src_first_name END AS first_name
+FROM trip WHERE kind = 'friend' AND (src_first_name = 'Ilsabet' OR dst_first_name = 'Ilsabet')"""
+
+_RECEIVED_AGES = f"""WITH {_GRAPH_CTES},
+msg AS (SELECT dst AS id, src_age AS v FROM trip UNION ALL SELECT src, dst_age FROM trip),
+got AS (SELECT id, sum(v) AS s, count(*) AS n FROM msg WHERE v IS NOT NULL GROUP BY id)"""
+
+MEAN_NEIGHBOR_AGE_TRUNCATED_SQL = f"""{_RECEIVED_AGES}
+SELECT id, CAST(trunc(CAST(s AS DOUBLE) / n) AS DOUBLE) AS mean_age, first_name, last_name, age
+FROM got JOIN mem USING (id)"""
+
+MEAN_NEIGHBOR_AGE_EXACT_SQL = f"""{_RECEIVED_AGES}
+SELECT id, CAST(s AS DOUBLE) / n AS mean_age, first_name, last_name, age
+FROM got JOIN mem USING (id)"""
+
+ADULT_MEMBERS_SQL = "SELECT id, first_name, age FROM members WHERE age > 18"

@@ -332,3 +332,129 @@ def evolution_report(
 def topic_evolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: id, best successor, similarity and family."""
     return evolution_report(spark, data_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over tables named topic_terms, vocab and
+# papers, computed over raw matched row pairs (no per-term folding).
+
+_COUNTED = """c AS (SELECT * FROM topic_terms WHERE weight IS NOT NULL),
+tot AS (SELECT topic_id, period, sum(weight) AS s, sum(weight * weight) AS s2 FROM c GROUP BY ALL),
+p AS (SELECT c.topic_id, c.period, c.term_id, c.weight,
+             CASE WHEN tot.s <> 0 THEN c.weight / tot.s END AS p,
+             CASE WHEN regexp_full_match(c.period, '[0-9]{4}') THEN CAST(c.period AS INTEGER) END AS y
+      FROM c JOIN tot USING (topic_id, period))"""
+
+_PAIR_SUMS = f"""{_COUNTED},
+m AS (SELECT a.topic_id, a.period, b.topic_id AS topic_id2, b.period AS period2,
+             sum(a.weight * b.weight) AS dot, sum(a.weight * a.weight) AS sa, sum(b.weight * b.weight) AS sb,
+             CASE WHEN bool_and(a.p IS NOT NULL AND b.p IS NOT NULL) THEN sum(sqrt(a.p * b.p)) END AS bh,
+             CASE WHEN bool_or(a.weight = 0 OR b.weight = 0) THEN NULL
+                  ELSE sum(CASE WHEN a.weight <> 0 AND b.weight <> 0 THEN a.weight * ln(a.weight / b.weight) END)
+             END AS kl
+      FROM p AS a JOIN p AS b ON a.term_id = b.term_id
+      GROUP BY ALL)"""
+
+_PAIR_COLS = "topic_id, period, topic_id2, period2"
+
+TOPIC_ROWS_SQL = "SELECT topic_id, term_id, weight, period FROM topic_terms"
+TOPIC_LIST_SQL = "SELECT DISTINCT topic_id, period FROM topic_terms ORDER BY topic_id, period"
+TOPIC_TERM_LABELS_SQL = (
+    "SELECT t.period, t.topic_id, t.weight, v.term FROM topic_terms AS t JOIN vocab AS v ON v.id = t.term_id"
+)
+WEIGHTED_TOPIC_TERMS_SQL = (
+    "SELECT period, term_id, topic_id, weight FROM topic_terms WHERE weight IS NOT NULL"
+)
+DISTINCT_PAPERS_SQL = """SELECT paper_id, period, title, categories, abstract, updated_at
+FROM papers QUALIFY row_number() OVER (PARTITION BY paper_id) = 1"""
+TOPIC_PROBABILITIES_SQL = f"WITH {_COUNTED}\nSELECT period, term_id, topic_id, p FROM p"
+TOPIC_TOP_TERMS_SQL = f"""WITH {_COUNTED},
+w AS (SELECT topic_id, period, term_id, sum(weight) AS weight FROM c GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic_id, period ORDER BY weight DESC, term_id) AS rank FROM w),
+words AS (SELECT id, min(term) AS term FROM vocab GROUP BY id)
+SELECT topic_id, period, CAST(rank AS INTEGER) AS rank, term_id, weight, words.term
+FROM r LEFT JOIN words ON words.id = r.term_id WHERE rank <= 10"""
+SHARED_TERMS_SQL = f"""WITH {_COUNTED}
+SELECT a.topic_id, a.period, b.topic_id AS topic_id2, b.period AS period2, a.term_id,
+       a.weight, b.weight AS weight2
+FROM c AS a JOIN c AS b ON a.term_id = b.term_id"""
+SHARED_TERM_COSINE_SQL = f"""WITH {_PAIR_SUMS}
+SELECT {_PAIR_COLS}, CASE WHEN sqrt(sa * sb) <> 0 THEN dot / sqrt(sa * sb) END AS similarity FROM m"""
+FULL_COSINE_SQL = f"""WITH {_PAIR_SUMS}
+SELECT m.topic_id, m.period, m.topic_id2, m.period2,
+       CASE WHEN sqrt(ta.s2 * tb.s2) <> 0 THEN dot / sqrt(ta.s2 * tb.s2) END AS similarity
+FROM m JOIN tot AS ta ON ta.topic_id = m.topic_id AND ta.period = m.period
+       JOIN tot AS tb ON tb.topic_id = m.topic_id2 AND tb.period = m.period2"""
+MEAN_SHARED_TERM_COSINE_SQL = f"SELECT avg(similarity) AS mean FROM ({SHARED_TERM_COSINE_SQL}) AS t"
+BHATTACHARYYA_SQL = f"WITH {_PAIR_SUMS}\nSELECT {_PAIR_COLS}, bh AS similarity FROM m"
+KL_SCORE_SQL = f"WITH {_PAIR_SUMS}\nSELECT {_PAIR_COLS}, kl AS score FROM m"
+SIMILAR_PAIRS_SQL = f"SELECT * FROM ({BHATTACHARYYA_SQL}) AS t WHERE round(similarity, 9) >= 0.9"
+SIMILAR_SAME_ID_OR_PERIOD_SQL = (
+    f"SELECT * FROM ({SIMILAR_PAIRS_SQL}) AS t WHERE topic_id = topic_id2 OR period = period2"
+)
+COSINE_AND_BHATTACHARYYA_SQL = f"""WITH {_PAIR_SUMS}
+SELECT {_PAIR_COLS}, CASE WHEN sqrt(sa * sb) <> 0 THEN dot / sqrt(sa * sb) END AS cosine, bh AS bhattacharyya
+FROM m"""
+BHATTACHARYYA_SUMMARY_SQL = f"""WITH mat AS ({BHATTACHARYYA_SQL}),
+long AS (SELECT 'topic_id' AS col, CAST(topic_id AS DOUBLE) AS v FROM mat
+         UNION ALL SELECT 'topic_id2', CAST(topic_id2 AS DOUBLE) FROM mat
+         UNION ALL SELECT 'similarity', similarity FROM mat),
+r AS (SELECT col, v, row_number() OVER (PARTITION BY col ORDER BY v) AS rk,
+             count(*) OVER (PARTITION BY col) AS n
+      FROM long WHERE v IS NOT NULL)
+SELECT col AS "column", count(*) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       min(CASE WHEN rk = greatest(ceil(0.25 * n), 1) THEN v END) AS q1,
+       min(CASE WHEN rk = greatest(ceil(0.5 * n), 1) THEN v END) AS median,
+       min(CASE WHEN rk = greatest(ceil(0.75 * n), 1) THEN v END) AS q3,
+       max(v) AS max
+FROM r GROUP BY col"""
+
+_NEXT_YEAR = f"""{_COUNTED},
+adj AS (SELECT a.topic_id, a.period, b.topic_id AS topic_id2, b.period AS period2,
+               CASE WHEN bool_and(a.p IS NOT NULL AND b.p IS NOT NULL) THEN sum(sqrt(a.p * b.p)) END AS bh,
+               sum(a.weight * b.weight) AS dot, sum(a.weight * a.weight) AS sa, sum(b.weight * b.weight) AS sb
+        FROM p AS a JOIN p AS b ON a.term_id = b.term_id AND b.y = a.y + 1
+        GROUP BY ALL)"""
+
+
+def _successor_sql(measure: str) -> str:
+    sim = "bh" if measure == "bhattacharyya" else "CASE WHEN sqrt(sa * sb) <> 0 THEN dot / sqrt(sa * sb) END"
+    return f"""WITH {_NEXT_YEAR},
+cand AS (SELECT {_PAIR_COLS}, {sim} AS similarity FROM adj)
+SELECT topic_id, period, topic_id2, period2, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic_id, period
+                               ORDER BY round(similarity, 9) DESC, topic_id2) AS rn
+  FROM cand WHERE similarity IS NOT NULL) AS ranked_candidates
+WHERE rn = 1"""
+
+
+NEXT_YEAR_BHATTACHARYYA_SQL = f"WITH {_NEXT_YEAR}\nSELECT {_PAIR_COLS}, bh AS similarity FROM adj"
+SUCCESSOR_BHATTACHARYYA_SQL = _successor_sql("bhattacharyya")
+SUCCESSOR_COSINE_SQL = _successor_sql("cosine")
+DENSE_TOPIC_IDS_SQL = """SELECT topic_id, period, row_number() OVER (ORDER BY topic_id, period) - 1 AS id
+FROM (SELECT DISTINCT topic_id, period FROM topic_terms) AS t"""
+
+_EVOLUTION = f"""ids AS ({DENSE_TOPIC_IDS_SQL}),
+succ AS ({SUCCESSOR_BHATTACHARYYA_SQL}),
+edges AS (SELECT a.id AS src, b.id AS dst, succ.similarity
+          FROM succ JOIN ids AS a ON a.topic_id = succ.topic_id AND a.period = succ.period
+                    JOIN ids AS b ON b.topic_id = succ.topic_id2 AND b.period = succ.period2),
+und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(v, r) AS (SELECT a, a FROM und UNION SELECT und.b, reach.r FROM reach JOIN und ON und.a = reach.v),
+labels AS (SELECT v AS id, min(r) AS component FROM reach GROUP BY v)"""
+
+EVOLUTION_EDGES_SQL = f"WITH RECURSIVE {_EVOLUTION}\nSELECT src, dst, similarity FROM edges"
+TOPIC_COMPONENTS_SQL = f"WITH RECURSIVE {_EVOLUTION}\nSELECT id, component FROM labels"
+COMPONENT_EDGES_SQL = f"""WITH RECURSIVE {_EVOLUTION}
+SELECT src, dst, similarity, component FROM edges JOIN labels ON labels.id = edges.src"""
+FAMILY_SUMMARY_SQL = f"""WITH RECURSIVE {_EVOLUTION},
+fam AS (SELECT component, count(*) AS n_topics,
+               CAST(min(CASE WHEN regexp_full_match(period, '[0-9]{{4}}') THEN CAST(period AS INTEGER) END) AS INTEGER) AS first_year,
+               CAST(max(CASE WHEN regexp_full_match(period, '[0-9]{{4}}') THEN CAST(period AS INTEGER) END) AS INTEGER) AS last_year
+        FROM labels JOIN ids USING (id) GROUP BY component),
+fe AS (SELECT component, count(*) AS n_edges FROM edges JOIN labels ON labels.id = edges.src GROUP BY component)
+SELECT component, n_topics, CAST(coalesce(n_edges, 0) AS BIGINT) AS n_edges, first_year, last_year
+FROM fam LEFT JOIN fe USING (component)"""
+EVOLUTION_REPORT_SQL = f"""WITH RECURSIVE {_EVOLUTION}
+SELECT ids.topic_id, ids.period, ids.id, edges.dst AS successor_id, edges.similarity, labels.component
+FROM ids LEFT JOIN edges ON edges.src = ids.id LEFT JOIN labels ON labels.id = ids.id"""

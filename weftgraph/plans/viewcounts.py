@@ -87,3 +87,44 @@ def rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Ro
 def view_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit totals per site code and per language prefix."""
     return rollup(spark, data_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over a table named hit_lines (1-based lists).
+
+_VALID_HIT_RECORDS = """hit_records AS (
+  SELECT file_name, line_no, arrived_at, fs[1] AS code, fs[2] AS title,
+         TRY_CAST(fs[3] AS INTEGER) AS hits, fs[4] AS extra
+  FROM (SELECT *, string_split(line, ' ') AS fs FROM hit_lines) AS split_lines
+  WHERE len(fs) >= 4
+    AND regexp_full_match(fs[3], '[+-]?[0-9]+')
+    AND TRY_CAST(fs[3] AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"""
+
+HIT_RECORDS_SQL = f"""WITH {_VALID_HIT_RECORDS}
+SELECT file_name, line_no, arrived_at, code, title, hits, extra FROM hit_records"""
+
+TOTALS_BY_CODE_SQL = f"""WITH {_VALID_HIT_RECORDS}
+SELECT code, CAST(sum(hits) AS BIGINT) AS total FROM hit_records GROUP BY code"""
+
+TOTALS_BY_PREFIX_SQL = f"""WITH {_VALID_HIT_RECORDS}
+SELECT split_part(code, '.', 1) AS prefix, CAST(sum(hits) AS BIGINT) AS total
+FROM hit_records GROUP BY 1"""
+
+CODE_SHARE_OF_PREFIX_SQL = f"""WITH {_VALID_HIT_RECORDS},
+by_code AS (SELECT code, split_part(code, '.', 1) AS prefix, CAST(sum(hits) AS BIGINT) AS total
+            FROM hit_records GROUP BY 1, 2),
+by_prefix AS (SELECT prefix, CAST(sum(total) AS BIGINT) AS prefix_total FROM by_code GROUP BY 1)
+SELECT code, prefix, total, prefix_total,
+       CASE WHEN prefix_total <> 0 THEN total / prefix_total END AS share
+FROM by_code JOIN by_prefix USING (prefix)"""
+
+ROLLUP_BY_CODE_AND_PREFIX_SQL = f"""WITH {_VALID_HIT_RECORDS}
+SELECT 'code' AS level, code AS key, CAST(sum(hits) AS BIGINT) AS total, count(*) AS lines
+FROM hit_records GROUP BY code
+UNION ALL
+SELECT 'prefix', split_part(code, '.', 1), CAST(sum(hits) AS BIGINT), count(*)
+FROM hit_records GROUP BY 2"""
+
+FIELD_PREVIEW_SQL = """SELECT CAST(row_number() OVER (ORDER BY arrived_at, file_name, line_no, line) AS INTEGER) AS pos,
+       string_split(line, ' ')[4] AS value
+FROM hit_lines ORDER BY arrived_at, file_name, line_no, line LIMIT 100"""
