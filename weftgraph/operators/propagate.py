@@ -11,7 +11,9 @@ third of the work in one task.  :class:`EdgeSpread` avoids both:
   (by a hash of the receiver), so a hub's edges spread over many tasks;
 * each step only moves the vector: every value is copied to the shards of
   its sender (one copy per ``shard_rows`` edges), hash-partitioned the same
-  way as the edges, and joined without moving the edges;
+  way as the edges, and joined without moving the edges.  Only senders with
+  more than one shard need copies; there are at most ``edges / shard_rows``
+  of them, a proven bound, so that small table is broadcast;
 * the per-receiver sum aggregates partially on the map side, so a receiver
   hub costs one row per task on the shuffle.
 """
@@ -34,7 +36,7 @@ class EdgeSpread:
     """Edges laid out for repeated propagation from senders to receivers."""
 
     edges: DataFrame  # sender, shard, receiver, weight
-    shards: DataFrame  # sender, shard: every shard of every sender
+    split: DataFrame  # sender, shards: the shard list of senders with several
     partitions: int
 
     @classmethod
@@ -80,12 +82,12 @@ class EdgeSpread:
             .repartition(parts, "sender", "shard")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        shards = (
-            counts.select("sender", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("shard"))
-            .repartition(parts, "sender")
+        split = (
+            counts.where(F.col("_n") > 1)
+            .select("sender", F.sequence(F.lit(0), F.col("_n") - 1).alias("shards"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        return cls(laid, shards, parts)
+        return cls(laid, split, parts)
 
     def send(self, values: DataFrame, id_col: str = "id", value_col: str = "x") -> DataFrame:
         """``id, total``: per receiver, the sum of sender value times weight.
@@ -93,17 +95,29 @@ class EdgeSpread:
         Senders without a value send nothing, and receivers that get nothing
         have no row.
         """
+        # At most edges / shard_rows senders have several shards: a proven
+        # bound, so their shard lists are broadcast and the vector is not
+        # shuffled for them.
         copies = (
             values.select(F.col(id_col).alias("sender"), F.col(value_col).alias("_x"))
-            .join(self.shards, "sender")
+            .join(F.broadcast(self.split), "sender", "left")
+            .select(
+                "sender",
+                F.explode(F.coalesce(F.col("shards"), F.array(F.lit(0)))).alias("shard"),
+                "_x",
+            )
             .repartition(self.partitions, "sender", "shard")
         )
+        # Hash-build on the value side and stream the laid-out edges where
+        # they sit; without the hint the planner may broadcast the edge
+        # table from the driver on every step.
         return (
-            copies.join(self.edges, ["sender", "shard"])
+            copies.hint("shuffle_hash")
+            .join(self.edges, ["sender", "shard"])
             .groupBy(F.col("receiver").alias("id"))
             .agg(F.sum(F.col("_x") * F.col("weight")).alias("total"))
         )
 
     def release(self) -> None:
         self.edges.unpersist()
-        self.shards.unpersist()
+        self.split.unpersist()
