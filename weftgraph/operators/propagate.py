@@ -38,6 +38,7 @@ class EdgeSpread:
     edges: DataFrame  # sender, shard, receiver, weight
     split: DataFrame  # sender, shards: the shard list of senders with several
     partitions: int
+    any_split: bool = True
 
     @classmethod
     def build(
@@ -87,7 +88,7 @@ class EdgeSpread:
             .select("sender", F.sequence(F.lit(0), F.col("_n") - 1).alias("shards"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        return cls(laid, split, parts)
+        return cls(laid, split, parts, not split.isEmpty())
 
     def send(self, values: DataFrame, id_col: str = "id", value_col: str = "x") -> DataFrame:
         """``id, total``: per receiver, the sum of sender value times weight.
@@ -98,16 +99,16 @@ class EdgeSpread:
         # At most edges / shard_rows senders have several shards: a proven
         # bound, so their shard lists are broadcast and the vector is not
         # shuffled for them.
-        copies = (
-            values.select(F.col(id_col).alias("sender"), F.col(value_col).alias("_x"))
-            .join(F.broadcast(self.split), "sender", "left")
-            .select(
+        copies = values.select(F.col(id_col).alias("sender"), F.col(value_col).alias("_x"))
+        if self.any_split:
+            copies = copies.join(F.broadcast(self.split), "sender", "left").select(
                 "sender",
                 F.explode(F.coalesce(F.col("shards"), F.array(F.lit(0)))).alias("shard"),
                 "_x",
             )
-            .repartition(self.partitions, "sender", "shard")
-        )
+        else:
+            copies = copies.select("sender", F.lit(0).alias("shard"), "_x")
+        copies = copies.repartition(self.partitions, "sender", "shard")
         # Hash-build on the value side and stream the laid-out edges where
         # they sit; without the hint the planner may broadcast the edge
         # table from the driver on every step.

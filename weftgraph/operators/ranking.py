@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.propagate import DEFAULT_SHARD_ROWS, EdgeSpread
-from weftgraph.session import cut_lineage
+from weftgraph.session import cut_lineage, cut_lineage_observed
 
 DAMPING = 0.85
 
@@ -126,16 +126,24 @@ class LinkGraph:
         base = self.vertices if keep_all else self.links.select(F.col("src").alias("id")).distinct()
         return base.select("id", F.lit(1.0).alias("score"))
 
-    def update(self, ranks: DataFrame, damping: float = DAMPING, keep_all: bool = False) -> DataFrame:
-        """One PageRank update, checkpointed."""
+    def _updated(self, ranks: DataFrame, damping: float, keep_all: bool) -> DataFrame:
         sums = self.rank_spread.send(ranks, "id", "score")
         if keep_all:
             sums = self.vertices.join(sums, "id", "left")
             total = F.coalesce(F.col("total"), F.lit(0.0))
         else:
             total = F.col("total")
-        new = sums.select("id", (F.lit(1.0 - damping) + F.lit(damping) * total).alias("score"))
-        return cut_lineage(new)
+        base = round(1.0 - damping, 12)
+        return sums.select("id", (F.lit(base) + F.lit(damping) * total).alias("score"))
+
+    def update(self, ranks: DataFrame, damping: float = DAMPING, keep_all: bool = False) -> DataFrame:
+        """One PageRank update, checkpointed."""
+        return cut_lineage(self._updated(ranks, damping, keep_all))
+
+    def update_with_total(self, ranks: DataFrame, damping: float = DAMPING) -> tuple[DataFrame, float]:
+        """One update, checkpointed, and the new total rank from the same job."""
+        new, seen = cut_lineage_observed(self._updated(ranks, damping, False), total=F.sum("score"))
+        return new, float(seen["total"] or 0.0)
 
     def pagerank(
         self,
@@ -174,9 +182,8 @@ class LinkGraph:
             previous = 0.0
             while abs(current - previous) > tolerance * n and done < max_updates:
                 previous = current
-                ranks = self.update(ranks, damping)
+                ranks, current = self.update_with_total(ranks, damping)
                 done += 1
-                current = _total(ranks, "score")
         elif criterion == "l1":
             while done < max_updates:
                 new = self.update(ranks, damping)
@@ -204,8 +211,8 @@ class LinkGraph:
         )
         authority = None
         for _ in range(rounds):
-            authority = _rescale(cut_lineage(self.forward.send(hub, "id", "x")), norm)
-            hub = _rescale(cut_lineage(self.backward.send(authority, "id", "x")), norm)
+            authority = _rescale(self.forward.send(hub, "id", "x"), norm)
+            hub = _rescale(self.backward.send(authority, "id", "x"), norm)
         out = self.vertices.join(hub.withColumnRenamed("x", "hub"), "id", "left")
         if authority is not None:
             out = out.join(authority.withColumnRenamed("x", "authority"), "id", "left")
@@ -229,9 +236,13 @@ def _l1_change(old: DataFrame, new: DataFrame) -> float:
 
 
 def _rescale(vector: DataFrame, norm: str) -> DataFrame:
-    """Rescale ``total`` by the vector's sum of squares into column ``x``."""
-    squares = vector.agg(F.sum(F.col("total") * F.col("total"))).first()[0] or 0.0
-    s = F.lit(float(squares))
+    """Checkpoint ``total`` and rescale it by its sum of squares into ``x``.
+
+    The sum of squares is observed while the checkpoint is written.
+    """
+    cut, seen = cut_lineage_observed(vector, squares=F.sum(F.col("total") * F.col("total")))
+    vector = cut
+    s = F.lit(float(seen["squares"] or 0.0))
     if norm == "sqrt":
         x = F.sqrt(F.col("total") / s)
     else:

@@ -42,6 +42,21 @@ def load_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_papers(read_table(spark, data_dir, "papers")).rows
 
 
+def papers_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers per main category (the first listed) and year.
+
+    Each paper counts once; papers without a category are left out.  Puts
+    the topic families beside the catalogue the topics were fitted on.
+    """
+    papers = _load_papers(read_table(spark, data_dir, "papers")).rows
+    main = F.get(F.col("categories"), 0)
+    return (
+        papers.where(main.isNotNull())
+        .groupBy(main.alias("category"), "period")
+        .agg(F.count(F.lit(1)).alias("papers"))
+    )
+
+
 # ------------------------------------------------------------------ row views
 
 
@@ -304,8 +319,6 @@ def evolution_report(
     the successor edges and the family labels as tables.
     """
     terms = _load_topic_terms(_terms(spark, data_dir)).rows
-    read_table(spark, data_dir, "vocab")
-    read_table(spark, data_dir, "papers")
     ev = evolve(_terms(spark, data_dir))
     succ = ev.edges.select(
         F.col("src").alias("id"), F.col("dst").alias("successor_id"), "similarity"
@@ -320,6 +333,8 @@ def evolution_report(
     )
     reports = {
         "summary": summary.describe_exact(matrix, ["topic_id", "topic_id2", "similarity"]),
+        "top_terms": topic_top_terms(spark, data_dir),
+        "papers_by_category_year": papers_by_category_year(spark, data_dir),
         "ids": ev.ids,
         "edges": ev.edges,
         "components": ev.labels,
@@ -367,6 +382,8 @@ WEIGHTED_TOPIC_TERMS_SQL = (
 )
 DISTINCT_PAPERS_SQL = """SELECT paper_id, period, title, categories, abstract, updated_at
 FROM papers QUALIFY row_number() OVER (PARTITION BY paper_id) = 1"""
+PAPERS_BY_CATEGORY_YEAR_SQL = f"""SELECT categories[1] AS category, period, count(*) AS papers
+FROM ({DISTINCT_PAPERS_SQL}) AS p WHERE categories[1] IS NOT NULL GROUP BY 1, 2"""
 TOPIC_PROBABILITIES_SQL = f"WITH {_COUNTED}\nSELECT period, term_id, topic_id, p FROM p"
 TOPIC_TOP_TERMS_SQL = f"""WITH {_COUNTED},
 w AS (SELECT topic_id, period, term_id, sum(weight) AS weight FROM c GROUP BY ALL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,3 +52,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to pre-partition graphs."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cut_lineage_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """As :func:`cut_lineage`, also returning aggregate ``metrics`` of ``df``.
+
+    The metrics are computed in the same job that writes the checkpoint
+    (``DataFrame.observe``), so an iterative job gets its per-round scalar,
+    such as a total or a norm, without a second pass over the data.
+    """
+    checkpoint_root(df.sparkSession)
+    observation = Observation()
+    cut = df.observe(observation, *[m.alias(k) for k, m in metrics.items()]).checkpoint(eager=True)
+    return cut, observation.get
