@@ -143,3 +143,20 @@ def test_summary_quartiles(spark):
     assert exact.mean == 4.5
     approx = describe_approx(df, ["v"]).first()
     assert approx.median in (4.0, 5.0)
+
+
+def test_salting_hot_terms_keeps_every_pair(terms):
+    plain = similarity.similarity_matrix(terms, ["cosine", "bhattacharyya", "kl"])
+    salted = similarity.similarity_matrix(terms, ["cosine", "bhattacharyya", "kl"], split_rows=1)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+    a = similarity.shared_terms(terms)
+    b = similarity.shared_terms(terms, split_rows=1)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    gap = similarity.similarity_matrix(terms, ["bhattacharyya"], period_gap=1, split_rows=1)
+    assert gap.count() == 5
+
+
+def test_summary_splits_repeated_values(spark):
+    df = spark.createDataFrame([(1.0,)] * 50 + [(2.0,)] * 30 + [(3.0,)] * 20, "v double")
+    exact = describe_exact(df, ["v"]).first()
+    assert (exact.q1, exact.median, exact.q3) == (1.0, 1.0, 2.0)

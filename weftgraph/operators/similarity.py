@@ -14,8 +14,14 @@ So the rows are first folded into one *cell* per (topic, term) carrying the
 few per-term sums the measures need, and the self-join on ``term_id`` runs
 once over cells instead of raw rows: repeated rows no longer multiply the
 join, and every measure comes out of the same join.  The pair aggregation
-runs with map-side partial aggregation, and a term shared by many topics is
-split across tasks by adaptive skew-join handling.
+runs with map-side partial aggregation.
+
+A term held by very many topics would put all of its pairs in one task.
+Such hot terms (more than ``split_rows`` cells) are salted: the left cells
+of a hot term are spread over ``ceil(cells / split_rows)`` buckets and the
+right cells are copied to every bucket, so each task builds at most
+``split_rows`` times the term's cells in pairs.  The hot-term list has at
+most ``cells / split_rows`` rows, a proven bound, so it is broadcast.
 
 Pairs that share no term produce no row: the full topic-by-topic product is
 never built.
@@ -39,6 +45,9 @@ MEASURES = ("cosine", "cosine_full", "bhattacharyya", "kl")
 
 _CELL_SUMS = ("n", "w", "w2", "rw", "wlnw", "lnw", "zeros")
 
+# Cells of one term beyond which the term's pairs are split across tasks.
+DEFAULT_SPLIT_ROWS = 100_000
+
 
 def counted_rows(topic_terms: DataFrame) -> DataFrame:
     """The rows that count toward a topic: those with a weight."""
@@ -93,7 +102,50 @@ def _side(cells: DataFrame, side: str, with_year: bool) -> DataFrame:
     return out.where(F.col(f"{side}_year").isNotNull()) if with_year else out
 
 
-def pair_sums(topic_terms: DataFrame, period_gap: int | None = None) -> DataFrame:
+def salted_term_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_term: str,
+    right_term: str,
+    condition=None,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+) -> DataFrame:
+    """Inner join of ``left`` and ``right`` on equal terms, hot terms salted.
+
+    ``condition`` is an extra join condition over both sides.  A term with
+    more than ``split_rows`` rows on the left is spread over several
+    buckets by a hash of the whole left row; its right rows are copied to
+    each bucket.  The result is the plain join's, row for row.
+    """
+    hot = (
+        left.groupBy(F.col(left_term).alias("_term"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > split_rows)
+        .select("_term", F.ceil(F.col("_n") / F.lit(split_rows)).cast("int").alias("_k"))
+    )
+    hot_l = F.broadcast(hot.withColumnRenamed("_term", "_lt").withColumnRenamed("_k", "_lk"))
+    hot_r = F.broadcast(hot.withColumnRenamed("_term", "_rt").withColumnRenamed("_k", "_rk"))
+    salted_left = left.join(hot_l, left[left_term] == hot_l["_lt"], "left").select(
+        *[left[c] for c in left.columns],
+        F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.coalesce("_lk", F.lit(1)))
+        .cast("int")
+        .alias("_salt_l"),
+    )
+    salted_right = right.join(hot_r, right[right_term] == hot_r["_rt"], "left").select(
+        *[right[c] for c in right.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce("_rk", F.lit(1)) - 1)).alias("_salt_r"),
+    )
+    cond = (salted_left[left_term] == salted_right[right_term]) & (
+        salted_left["_salt_l"] == salted_right["_salt_r"]
+    )
+    if condition is not None:
+        cond = cond & condition(salted_left, salted_right)
+    return salted_left.join(salted_right, cond).drop("_salt_l", "_salt_r")
+
+
+def pair_sums(
+    topic_terms: DataFrame, period_gap: int | None = None, split_rows: int = DEFAULT_SPLIT_ROWS
+) -> DataFrame:
     """Per ordered topic pair sharing a term, the sums behind every measure.
 
     ``dot`` = sum(ab), ``sq_a`` = sum(a^2) and ``sq_b`` = sum(b^2) over
@@ -104,12 +156,13 @@ def pair_sums(topic_terms: DataFrame, period_gap: int | None = None) -> DataFram
     with_year = period_gap is not None
     a = _side(cells, "a", with_year)
     b = _side(cells, "b", with_year)
-    cond = a["a_term"] == b["b_term"]
+    condition = None
     if with_year:
-        cond = cond & (b["b_year"] == a["a_year"] + F.lit(period_gap))
+        def condition(left, right):
+            return right["b_year"] == left["a_year"] + F.lit(period_gap)
     c = F.col
     return (
-        a.join(b, cond)
+        salted_term_join(a, b, "a_term", "b_term", condition, split_rows)
         .groupBy(*PAIR)
         .agg(
             F.sum(c("a_w") * c("b_w")).alias("dot"),
@@ -126,6 +179,7 @@ def similarity_matrix(
     topic_terms: DataFrame,
     measures: Sequence[str] = MEASURES,
     period_gap: int | None = None,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Similarity of every ordered topic pair that shares a term.
 
@@ -146,7 +200,7 @@ def similarity_matrix(
     unknown = set(measures) - set(MEASURES)
     if unknown:
         raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
-    pairs = pair_sums(topic_terms, period_gap)
+    pairs = pair_sums(topic_terms, period_gap, split_rows)
     c = F.col
     if {"cosine_full", "bhattacharyya"} & set(measures):
         totals = topic_totals(topic_terms)
@@ -177,11 +231,11 @@ def similarity_matrix(
     return pairs.select(*out)
 
 
-def shared_terms(topic_terms: DataFrame) -> DataFrame:
+def shared_terms(topic_terms: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """One row per matched row pair: both topics, the term and both weights.
 
     This is the raw form of the matrix join, one row per pair of rows, so
-    repeated rows multiply here by design.
+    repeated rows multiply here by design; hot terms are salted as above.
     """
     rows = counted_rows(topic_terms)
     a = rows.select("topic_id", "period", "term_id", "weight")
@@ -191,7 +245,7 @@ def shared_terms(topic_terms: DataFrame) -> DataFrame:
         F.col("term_id").alias("term_id2"),
         F.col("weight").alias("weight2"),
     )
-    return a.join(b, a["term_id"] == b["term_id2"]).select(
+    return salted_term_join(a, b, "term_id", "term_id2", split_rows=split_rows).select(
         *PAIR, "term_id", "weight", "weight2"
     )
 

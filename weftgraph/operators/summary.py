@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.ordering import dense_number
+from weftgraph.session import cut_lineage
 
 STAT_COLUMNS = ["column", "n", "mean", "stddev", "min", "q1", "median", "q3", "max"]
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
@@ -44,11 +45,14 @@ def describe_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A quartile q is the smallest value with at least q*n values at or below
     it.  Values are numbered in a distributed sort (no single task holds a
-    column), and the three ranks ceil(q*n) are picked out with a join.
+    column, and repeated values are split by a row tiebreaker), and the
+    three ranks ceil(q*n) are picked out with a join.
     """
-    long = _long(df, columns)
+    # A row tiebreaker, fixed by a checkpoint, lets the range partitioning
+    # split a value that repeats many times instead of sending it to one task.
+    long = cut_lineage(_long(df, columns).withColumn("_row", F.monotonically_increasing_id()))
     moments = _moments(long)
-    numbered = dense_number(long, ["column", "value"], "pos")
+    numbered = dense_number(long, ["column", "value", "_row"], "pos")
     starts = numbered.groupBy("column").agg(F.min("pos").alias("start"))
     ranked = numbered.join(F.broadcast(starts), "column").select(
         "column", "value", (F.col("pos") - F.col("start") + 1).alias("rank")
