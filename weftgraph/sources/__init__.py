@@ -2,6 +2,7 @@
 
 from weftgraph.sources.loaders import (
     Loaded,
+    load_count_lines,
     load_facts,
     load_hit_lines,
     load_links,
@@ -25,6 +26,7 @@ __all__ = [
     "Loaded",
     "SCHEMAS",
     "facts_from_lines",
+    "load_count_lines",
     "links_from_lines",
     "load_facts",
     "load_hit_lines",

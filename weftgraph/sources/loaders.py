@@ -68,6 +68,24 @@ def parse_hit_lines(hit_lines: DataFrame) -> DataFrame:
     )
 
 
+def load_count_lines(lines: DataFrame, col: str = "value") -> Loaded:
+    """Count records ``code, title, hits, extra`` from raw text lines.
+
+    The same rules as :func:`load_hit_lines`, for files read with
+    ``spark.read.text``: invalid lines are set aside with a reason.
+    """
+    parsed = parse_hit_lines(
+        lines.select(
+            F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.lit(None).cast("timestamp").alias("arrived_at"),
+            F.col(col).alias("line"),
+        )
+    )
+    rows = parsed.where(F.col("reason").isNull()).select("code", "title", "hits", "extra")
+    return Loaded(rows, parsed.where(F.col("reason").isNotNull()).select("line", "reason"))
+
+
 def load_hit_lines(hit_lines: DataFrame) -> Loaded:
     """Typed view-count records; invalid lines quarantined with a reason."""
     parsed = parse_hit_lines(hit_lines)
