@@ -164,6 +164,7 @@ class LinkGraph:
         max_updates: int = 100,
         damping: float = DAMPING,
         criterion: str = "total",
+        snapshots: dict[int, DataFrame] | None = None,
     ) -> tuple[DataFrame, int]:
         """Ranks when the run stops, and the number of updates run.
 
@@ -173,6 +174,10 @@ class LinkGraph:
         ``criterion='l1'``: stop after the first update whose summed
         per-vertex change (an absent rank counting 0) is at most
         ``tolerance * N``, or after ``max_updates``.
+
+        ``snapshots``, if given, receives the ranks after every update, keyed
+        by update count, so a caller can reuse fixed-count rankings the run
+        passes through instead of computing them again.
         """
         n = self.vertex_total()
         ranks = self.initial_ranks()
@@ -184,10 +189,14 @@ class LinkGraph:
                 previous = current
                 ranks, current = self.update_with_total(ranks, damping)
                 done += 1
+                if snapshots is not None:
+                    snapshots[done] = ranks
         elif criterion == "l1":
             while done < max_updates:
                 new = self.update(ranks, damping)
                 done += 1
+                if snapshots is not None:
+                    snapshots[done] = new
                 change = _l1_change(ranks, new)
                 ranks = new
                 if change <= tolerance * n:

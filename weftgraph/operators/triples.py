@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Pattern = tuple[str, str, str]
@@ -68,3 +68,19 @@ def match(
         result = result.join(right, shared)
         bound += [c for c in right.columns if c not in bound]
     return result.select(*(select or bound))
+
+
+def relevant(patterns: Sequence[Pattern]) -> Column:
+    """A predicate true for statements that can match at least one pattern.
+
+    Filtering on it before persisting statements shared by several queries
+    keeps only the rows any of them can use.
+    """
+    any_match = None
+    for pattern in patterns:
+        cond = F.lit(True)
+        for pos, term in zip(POSITIONS, pattern):
+            if not is_variable(term):
+                cond = cond & (F.col(pos) == F.lit(term))
+        any_match = cond if any_match is None else any_match | cond
+    return F.coalesce(any_match, F.lit(False)) if any_match is not None else F.lit(True)

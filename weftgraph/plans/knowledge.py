@@ -91,10 +91,14 @@ class TripleReport:
 def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
     """Load the statements once, count them, answer the four fixed queries.
 
-    The statements are persisted (memory, then disk) while the queries
-    share them; the answers come back as one table tagged by query.
+    One scan keeps the statements that can match some pattern of the four
+    queries, and only those are persisted (memory, then disk) while the
+    queries share them; the count covers every row.  The answers come back
+    as one table tagged by query.
     """
-    rows = statements(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = statements(spark, data_dir)
+    patterns = [p for _, pats, _ in REPORT_QUERIES for p in pats]
+    rows = facts.where(triples.relevant(patterns)).persist(StorageLevel.MEMORY_AND_DISK)
     answers = None
     for name, patterns, cols in REPORT_QUERIES:
         res = triples.match(rows, patterns)
@@ -102,7 +106,7 @@ def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
         b = F.col(cols[1]) if cols[1] else F.lit(None).cast("string")
         part = res.select(F.lit(name).alias("query"), a.alias("a"), b.alias("b"))
         answers = part if answers is None else answers.unionByName(part)
-    return TripleReport(answers, {"count": rows.agg(F.count(F.lit(1)).alias("n"))})
+    return TripleReport(answers, {"count": facts.agg(F.count(F.lit(1)).alias("n"))})
 
 
 def triple_query_report(spark: SparkSession, data_dir: str) -> DataFrame:

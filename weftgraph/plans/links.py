@@ -159,13 +159,21 @@ def rank_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """PageRank after 4 and 9 updates, their difference, converging PageRank
     and HITS, one row per page, plus top-10 and top-5 reports.
 
-    The 9-update ranks continue from the 4-update ones rather than starting
-    over.  With ``out_dir`` the per-page table is written there.
+    The converging run starts from the same ranks as the fixed runs, so its
+    updates 4 and 9 are reused as pr4 and pr9; only if it stops earlier are
+    the missing updates run on from its last ranks.  With ``out_dir`` the
+    per-page table is written there.
     """
     graph = _graph(spark, data_dir)
-    pr4 = graph.pagerank(4)
-    pr9 = graph.pagerank(5, initial=pr4)
-    conv, done = graph.pagerank_until()
+    seen: dict[int, DataFrame] = {}
+    conv, done = graph.pagerank_until(snapshots=seen)
+    last = max(seen) if seen else 0
+    ranks = seen[last] if seen else graph.initial_ranks()
+    while last < 9:
+        ranks = graph.update(ranks)
+        last += 1
+        seen[last] = ranks
+    pr4, pr9 = seen[4], seen[9]
     hits = graph.hits(10)
     table = (
         graph.vertices.join(pr4.withColumnRenamed("score", "pr4"), "id", "left")
