@@ -109,14 +109,17 @@ def salted_term_join(
     right_term: str,
     condition=None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on equal terms, hot terms salted.
 
     ``condition`` is an extra join condition over both sides.  A term with
     more than ``split_rows`` rows on the left is spread over several
-    buckets by a hash of the whole left row; its right rows are copied to
-    each bucket.  The result is the plain join's, row for row.
+    buckets by a hash of the ``spread_by`` columns (default: the whole left
+    row); its right rows are copied to each bucket.  The result is the
+    plain join's, row for row.
     """
+    spread = [left[c] for c in (spread_by or left.columns)]
     hot = (
         left.groupBy(F.col(left_term).alias("_term"))
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -127,7 +130,7 @@ def salted_term_join(
     hot_r = F.broadcast(hot.withColumnRenamed("_term", "_rt").withColumnRenamed("_k", "_rk"))
     salted_left = left.join(hot_l, left[left_term] == hot_l["_lt"], "left").select(
         *[left[c] for c in left.columns],
-        F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.coalesce("_lk", F.lit(1)))
+        F.pmod(F.xxhash64(*spread), F.coalesce("_lk", F.lit(1)))
         .cast("int")
         .alias("_salt_l"),
     )
@@ -162,7 +165,7 @@ def pair_sums(
             return right["b_year"] == left["a_year"] + F.lit(period_gap)
     c = F.col
     return (
-        salted_term_join(a, b, "a_term", "b_term", condition, split_rows)
+        salted_term_join(a, b, "a_term", "b_term", condition, split_rows, ["topic_id", "period"])
         .groupBy(*PAIR)
         .agg(
             F.sum(c("a_w") * c("b_w")).alias("dot"),
