@@ -55,10 +55,10 @@ def adjacency(links: DataFrame, reverse: bool = False) -> DataFrame:
     :func:`adjacency_pairs` is the flat form for unbounded degrees.
     """
     key, other = ("dst", "src") if reverse else ("src", "dst")
-    return links.groupBy(F.col(key).alias("id")).agg(
-        F.array_sort(F.collect_set(other)).alias("neighbors"),
-        F.count_distinct(other).cast("int").alias("degree"),
+    grouped = links.groupBy(F.col(key).alias("id")).agg(
+        F.array_sort(F.collect_set(other)).alias("neighbors")
     )
+    return grouped.select("id", "neighbors", F.size("neighbors").alias("degree"))
 
 
 def adjacency_pairs(links: DataFrame, reverse: bool = False) -> DataFrame:
