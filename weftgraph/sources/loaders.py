@@ -134,18 +134,14 @@ def load_members(members: DataFrame) -> Loaded:
     choice does not depend on file order.  Built as one aggregation with
     partial aggregation, so a repeated id never gathers its rows in one task.
     """
-    agg = members.groupBy("id").agg(
-        F.min(F.struct("first_name", "last_name", "age")).alias("m"),
-        F.count_distinct(
-            F.struct(
-                F.coalesce(F.col("first_name"), F.lit("\u0000null")),
-                F.coalesce(F.col("last_name"), F.lit("\u0000null")),
-                F.coalesce(F.col("age").cast("string"), F.lit("\u0000null")),
-            )
-        ).alias("variants"),
-    )
+    tuple_ = F.struct("first_name", "last_name", "age")
+    agg = members.groupBy("id").agg(F.min(tuple_).alias("m"), F.max(tuple_).alias("x"))
     rows = agg.select("id", "m.first_name", "m.last_name", "m.age")
-    rejected = agg.where(F.col("variants") > 1).select("id", "variants")
+    # An id has conflicting rows exactly when its smallest and largest
+    # tuples differ; both aggregate partially, unlike a distinct count.
+    rejected = agg.where(~F.col("m").eqNullSafe(F.col("x"))).select(
+        "id", F.col("m").alias("kept"), F.col("x").alias("largest")
+    )
     return Loaded(rows, rejected)
 
 
