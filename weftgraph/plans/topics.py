@@ -9,6 +9,7 @@ to check the Spark plans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,10 +256,21 @@ def topic_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class JobResult:
-    """A job's main table plus the side reports it produces."""
+    """A job's main table plus the side reports it can produce.
+
+    Reports are built on demand with :meth:`report`, so a caller that only
+    needs the table does not pay for summaries that checkpoint a matrix.
+    """
 
     table: DataFrame
-    reports: dict[str, DataFrame] = field(default_factory=dict)
+    builders: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+
+    def report(self, name: str) -> DataFrame:
+        return self.builders[name]()
+
+    @property
+    def report_names(self) -> list[str]:
+        return list(self.builders)
 
 
 def _write(df: DataFrame, out_dir: str | None, name: str) -> None:
@@ -287,22 +299,24 @@ def similarity_report(
         matrix = cut_lineage(matrix)
     bh = matrix.select(*PAIR, F.col("bhattacharyya").alias("similarity"))
     similar = _similar(bh, SIMILAR_THRESHOLD)
-    reports = {
-        "labelled_terms": terms.join(vocab, terms["term_id"] == vocab["id"]).select(
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "labelled_terms": lambda: terms.join(vocab, terms["term_id"] == vocab["id"]).select(
             "period", "topic_id", "weight", "term"
         ),
-        "mean_cosine": matrix.agg(F.avg("cosine").alias("mean")),
-        "similar_pairs": similar,
-        "same_id_or_period": similar.where(
+        "mean_cosine": lambda: matrix.agg(F.avg("cosine").alias("mean")),
+        "similar_pairs": lambda: similar,
+        "same_id_or_period": lambda: similar.where(
             (F.col("topic_id") == F.col("topic_id2")) | (F.col("period") == F.col("period2"))
         ),
-        "summary": summary.describe_exact(bh, ["topic_id", "topic_id2", "similarity"]),
-        "papers": papers,
-        "quarantine": loaded.rejected,
+        "summary": lambda: summary.describe_exact(bh, ["topic_id", "topic_id2", "similarity"]),
+        "papers": lambda: papers,
+        "quarantine": lambda: loaded.rejected,
     }
-    for name in ("similar_pairs", "same_id_or_period", "summary"):
-        _write(reports[name], out_dir, name)
-    return JobResult(matrix.select(*PAIR, "cosine", "bhattacharyya"), reports)
+    result = JobResult(matrix.select(*PAIR, "cosine", "bhattacharyya"), builders)
+    if out_dir is not None:
+        for name in ("similar_pairs", "same_id_or_period", "summary"):
+            _write(result.report(name), out_dir, name)
+    return result
 
 
 def topic_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,17 +345,19 @@ def evolution_report(
     matrix = similarity.similarity_matrix(terms, ["bhattacharyya"]).withColumnRenamed(
         "bhattacharyya", "similarity"
     )
-    reports = {
-        "summary": summary.describe_exact(matrix, ["topic_id", "topic_id2", "similarity"]),
-        "top_terms": topic_top_terms(spark, data_dir),
-        "papers_by_category_year": papers_by_category_year(spark, data_dir),
-        "ids": ev.ids,
-        "edges": ev.edges,
-        "components": ev.labels,
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "summary": lambda: summary.describe_exact(matrix, ["topic_id", "topic_id2", "similarity"]),
+        "top_terms": lambda: topic_top_terms(spark, data_dir),
+        "papers_by_category_year": lambda: papers_by_category_year(spark, data_dir),
+        "ids": lambda: ev.ids,
+        "edges": lambda: ev.edges,
+        "components": lambda: ev.labels,
     }
-    for name in ("ids", "edges", "components"):
-        _write(reports[name], out_dir, name)
-    return JobResult(table, reports)
+    result = JobResult(table, builders)
+    if out_dir is not None:
+        for name in ("ids", "edges", "components", "summary"):
+            _write(result.report(name), out_dir, name)
+    return result
 
 
 def topic_evolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
