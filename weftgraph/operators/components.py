@@ -36,11 +36,11 @@ def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     # m(u) = min(u, smaller neighbours of u); every larger neighbour v of u
     # is re-attached to m(u).
+    # Repeated edges are left in: the small-star step that always follows
+    # removes them with its own final distinct.
     mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    return (
-        e.join(mins, e["lo"] == mins["u"], "left")
-        .select(F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
-        .distinct()
+    return e.join(mins, e["lo"] == mins["u"], "left").select(
+        F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo")
     )
 
 
@@ -76,7 +76,7 @@ def connected_components(
         # Done when every component is a star around its minimum: each
         # non-centre has exactly one neighbour, and no centre has a smaller
         # neighbour of its own.
-        his = e.select(F.col("hi").alias("lo")).distinct()
+        his = e.select(F.col("hi").alias("lo"))
         centre_not_min = e.join(his, "lo", "left_semi").select(F.col("lo").alias("v"))
         two_centres = (
             e.groupBy("hi").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)

@@ -13,7 +13,8 @@ third of the work in one task.  :class:`EdgeSpread` avoids both:
   its sender (one copy per ``shard_rows`` edges), hash-partitioned the same
   way as the edges, and joined without moving the edges.  Only senders with
   more than one shard need copies; there are at most ``edges / shard_rows``
-  of them, a proven bound, so that small table is broadcast;
+  of them, and that table is joined by size: broadcast when its measured
+  size is under the session's broadcast threshold, shuffled otherwise;
 * the per-receiver sum aggregates partially on the map side, so a receiver
   hub costs one row per task on the shuffle.
 """
@@ -96,12 +97,12 @@ class EdgeSpread:
         Senders without a value send nothing, and receivers that get nothing
         have no row.
         """
-        # At most edges / shard_rows senders have several shards: a proven
-        # bound, so their shard lists are broadcast and the vector is not
-        # shuffled for them.
+        # At most edges / shard_rows senders have several shards; the
+        # planner broadcasts their persisted, measured list when it is under
+        # the broadcast threshold and shuffles it otherwise.
         copies = values.select(F.col(id_col).alias("sender"), F.col(value_col).alias("_x"))
         if self.any_split:
-            copies = copies.join(F.broadcast(self.split), "sender", "left").select(
+            copies = copies.join(self.split, "sender", "left").select(
                 "sender",
                 F.explode(F.coalesce(F.col("shards"), F.array(F.lit(0)))).alias("shard"),
                 "_x",

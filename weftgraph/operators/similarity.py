@@ -21,7 +21,8 @@ Such hot terms (more than ``split_rows`` cells) are salted: the left cells
 of a hot term are spread over ``ceil(cells / split_rows)`` buckets and the
 right cells are copied to every bucket, so each task builds at most
 ``split_rows`` times the term's cells in pairs.  The hot-term list has at
-most ``cells / split_rows`` rows, a proven bound, so it is broadcast.
+most ``cells / split_rows`` rows; adaptive execution broadcasts it once its
+measured size is under the broadcast threshold and shuffles it otherwise.
 
 Pairs that share no term produce no row: the full topic-by-topic product is
 never built.
@@ -126,8 +127,8 @@ def salted_term_join(
         .where(F.col("_n") > split_rows)
         .select("_term", F.ceil(F.col("_n") / F.lit(split_rows)).cast("int").alias("_k"))
     )
-    hot_l = F.broadcast(hot.withColumnRenamed("_term", "_lt").withColumnRenamed("_k", "_lk"))
-    hot_r = F.broadcast(hot.withColumnRenamed("_term", "_rt").withColumnRenamed("_k", "_rk"))
+    hot_l = hot.withColumnRenamed("_term", "_lt").withColumnRenamed("_k", "_lk")
+    hot_r = hot.withColumnRenamed("_term", "_rt").withColumnRenamed("_k", "_rk")
     salted_left = left.join(hot_l, left[left_term] == hot_l["_lt"], "left").select(
         *[left[c] for c in left.columns],
         F.pmod(F.xxhash64(*spread), F.coalesce("_lk", F.lit(1)))

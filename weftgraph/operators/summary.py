@@ -53,6 +53,7 @@ def describe_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = cut_lineage(_long(df, columns).withColumn("_row", F.monotonically_increasing_id()))
     moments = _moments(long)
     numbered = dense_number(long, ["column", "value", "_row"], "pos")
+    # One row per summarised column: a proven bound, so it is broadcast.
     starts = numbered.groupBy("column").agg(F.min("pos").alias("start"))
     ranked = numbered.join(F.broadcast(starts), "column").select(
         "column", "value", (F.col("pos") - F.col("start") + 1).alias("rank")
