@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from weftgraph.operators.propagate import EdgeSpread
 from weftgraph.operators.ranking import LinkGraph, adjacency, score_delta, vertex_count
 from weftgraph.plans.links import ranked
 from weftgraph.sources.loaders import load_links
@@ -146,3 +147,19 @@ def test_structure(spark):
     assert adj["a"] == (["b", "c"], 2)
     rev = {r.id: (r.neighbors, r.degree) for r in adjacency(links, reverse=True).collect()}
     assert rev["c"] == (["a", "b", "d"], 3)
+
+
+def test_hot_sender_is_spread_over_partitions(spark):
+    # One sender holds 300 of the 400 edges.
+    pairs = [("hot", f"t{i}") for i in range(300)] + [(f"s{i}", f"t{i}") for i in range(100)]
+    links = spark.createDataFrame(pairs, "src string, dst string")
+    spread = EdgeSpread.build(links, "src", "dst", shard_rows=40, partitions=8)
+    sizes = [
+        r["n"]
+        for r in spread.edges.groupBy(F.spark_partition_id().alias("p")).count().withColumnRenamed("count", "n").collect()
+    ]
+    assert sum(sizes) == 400
+    assert max(sizes) < 150
+    ranks = spark.createDataFrame([(s, 1.0) for s in {p[0] for p in pairs}], "id string, x double")
+    got = {r.id: r.total for r in spread.send(ranks).collect()}
+    assert len(got) == 300 and all(v == 2.0 for k, v in got.items() if k in {"t0", "t99"})
