@@ -145,6 +145,19 @@ class LinkGraph:
         new, seen = cut_lineage_observed(self._updated(ranks, damping, False), total=F.sum("score"))
         return new, float(seen["total"] or 0.0)
 
+    def update_with_change(self, ranks: DataFrame, damping: float = DAMPING) -> tuple[DataFrame, float]:
+        """One update, checkpointed, and the summed per-vertex change of rank
+        (an absent rank counting 0), observed in the same job."""
+        old = ranks.select("id", F.col("score").alias("_old"))
+        both = self._updated(ranks, damping, False).join(old, "id", "full_outer").select(
+            "id",
+            "score",
+            F.abs(F.coalesce("score", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))).alias("_d"),
+        )
+        cut, seen = cut_lineage_observed(both, change=F.sum("_d"))
+        new = cut.where(F.col("score").isNotNull()).select("id", "score")
+        return new, float(seen["change"] or 0.0)
+
     def pagerank(
         self,
         updates: int,
@@ -193,11 +206,10 @@ class LinkGraph:
                     snapshots[done] = ranks
         elif criterion == "l1":
             while done < max_updates:
-                new = self.update(ranks, damping)
+                new, change = self.update_with_change(ranks, damping)
                 done += 1
                 if snapshots is not None:
                     snapshots[done] = new
-                change = _l1_change(ranks, new)
                 ranks = new
                 if change <= tolerance * n:
                     break
@@ -230,20 +242,6 @@ class LinkGraph:
         return out.select("id", "hub", "authority")
 
 
-def _total(df: DataFrame, col: str) -> float:
-    value = df.agg(F.sum(col)).first()[0]
-    return float(value) if value is not None else 0.0
-
-
-def _l1_change(old: DataFrame, new: DataFrame) -> float:
-    o = old.select("id", F.col("score").alias("old"))
-    n = new.select("id", F.col("score").alias("new"))
-    diff = o.join(n, "id", "full_outer").select(
-        F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))).alias("d")
-    )
-    return _total(diff, "d")
-
-
 def _rescale(vector: DataFrame, norm: str) -> DataFrame:
     """Checkpoint ``total`` and rescale it by its sum of squares into ``x``.
 
