@@ -396,7 +396,8 @@ TOPIC_TERM_LABELS_SQL = (
 WEIGHTED_TOPIC_TERMS_SQL = (
     "SELECT period, term_id, topic_id, weight FROM topic_terms WHERE weight IS NOT NULL"
 )
-DISTINCT_PAPERS_SQL = """SELECT paper_id, period, title, categories, abstract, updated_at
+DISTINCT_PAPERS_SQL = """SELECT paper_id, period, title, categories, abstract,
+       timezone('UTC', updated_at) AS updated_at
 FROM papers QUALIFY row_number() OVER (PARTITION BY paper_id) = 1"""
 PAPERS_BY_CATEGORY_YEAR_SQL = f"""SELECT categories[1] AS category, period, count(*) AS papers
 FROM ({DISTINCT_PAPERS_SQL}) AS p WHERE categories[1] IS NOT NULL GROUP BY 1, 2"""

@@ -101,7 +101,8 @@ _VALID_HIT_RECORDS = """hit_records AS (
     AND TRY_CAST(fs[3] AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"""
 
 HIT_RECORDS_SQL = f"""WITH {_VALID_HIT_RECORDS}
-SELECT file_name, line_no, arrived_at, code, title, hits, extra FROM hit_records"""
+SELECT file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, code, title, hits, extra
+FROM hit_records"""
 
 TOTALS_BY_CODE_SQL = f"""WITH {_VALID_HIT_RECORDS}
 SELECT code, CAST(sum(hits) AS BIGINT) AS total FROM hit_records GROUP BY code"""
