@@ -126,7 +126,11 @@ def entity_links(facts: DataFrame) -> DataFrame:
 
 def fact_entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of entities over subject-to-object links, 9 updates."""
-    return LinkGraph(entity_links(statements(spark, data_dir))).pagerank(9)
+    graph = LinkGraph(entity_links(statements(spark, data_dir)))
+    try:
+        return graph.pagerank(9)
+    finally:
+        graph.release()
 
 
 # ---------------------------------------------------------------- reference SQL

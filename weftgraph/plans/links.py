@@ -7,6 +7,8 @@ an empty end are set aside and repeated links count once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,20 @@ def _graph(spark: SparkSession, data_dir: str) -> LinkGraph:
     return LinkGraph(link_table(spark, data_dir))
 
 
+@contextmanager
+def _laid_out(spark: SparkSession, data_dir: str) -> Iterator[LinkGraph]:
+    """A link graph whose cached layouts are released when the block ends.
+
+    Results built inside are checkpointed ranks, or plans that simply read
+    the links again if evaluated after the release.
+    """
+    graph = _graph(spark, data_dir)
+    try:
+        yield graph
+    finally:
+        graph.release()
+
+
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed links; lines with an empty end are set aside."""
     return link_table(spark, data_dir)
@@ -52,12 +68,14 @@ def graph_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_4(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank after exactly 4 updates."""
-    return _graph(spark, data_dir).pagerank(4)
+    with _laid_out(spark, data_dir) as graph:
+        return graph.pagerank(4)
 
 
 def pagerank_9(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank after exactly 9 updates."""
-    return _graph(spark, data_dir).pagerank(9)
+    with _laid_out(spark, data_dir) as graph:
+        return graph.pagerank(9)
 
 
 def ranked(scores: DataFrame, k: int, score_col: str = "score") -> DataFrame:
@@ -68,20 +86,22 @@ def ranked(scores: DataFrame, k: int, score_col: str = "score") -> DataFrame:
 
 def pagerank_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 best pages after 9 updates: ``rank, id, score``."""
-    return ranked(_graph(spark, data_dir).pagerank(9), 10)
+    with _laid_out(spark, data_dir) as graph:
+        return ranked(graph.pagerank(9), 10)
 
 
 def pagerank_top_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 greatest ids as text with their rank after 4 updates."""
-    scores = _graph(spark, data_dir).pagerank(4)
+    with _laid_out(spark, data_dir) as graph:
+        scores = graph.pagerank(4)
     return top_k(scores, 10, [F.col("id").desc()], rank_col=None).select("id", "score")
 
 
 def pagerank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute change of rank between 4 and 9 updates, on pages in both."""
-    graph = _graph(spark, data_dir)
-    four = graph.pagerank(4)
-    nine = graph.pagerank(5, initial=four)
+    with _laid_out(spark, data_dir) as graph:
+        four = graph.pagerank(4)
+        nine = graph.pagerank(5, initial=four)
     return ranking.score_delta(four, nine)
 
 
@@ -91,19 +111,22 @@ def _with_updates(ranks: DataFrame, updates: int) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank until the total rank settles, with the update count."""
-    ranks, done = _graph(spark, data_dir).pagerank_until(criterion="total")
+    with _laid_out(spark, data_dir) as graph:
+        ranks, done = graph.pagerank_until(criterion="total")
     return _with_updates(ranks, done)
 
 
 def pagerank_l1_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank until the summed per-page change settles."""
-    ranks, done = _graph(spark, data_dir).pagerank_until(criterion="l1")
+    with _laid_out(spark, data_dir) as graph:
+        ranks, done = graph.pagerank_until(criterion="l1")
     return _with_updates(ranks, done)
 
 
 def pagerank_keep_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """9 updates in which every page keeps a rank (0.15 without in-links)."""
-    return _graph(spark, data_dir).pagerank(9, keep_all=True)
+    with _laid_out(spark, data_dir) as graph:
+        return graph.pagerank(9, keep_all=True)
 
 
 def save_ranks(ranks: DataFrame, path: str) -> None:
@@ -116,35 +139,44 @@ def resume_pagerank(
 ) -> DataFrame:
     """Continue PageRank for ``updates`` more updates from saved ranks."""
     saved = spark.read.schema("id string, score double").parquet(ranks_path)
-    return LinkGraph(links).pagerank(updates, initial=saved)
+    graph = LinkGraph(links)
+    try:
+        return graph.pagerank(updates, initial=saved)
+    finally:
+        graph.release()
 
 
 def pagerank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """4 updates saved as a table, then 5 more from that table alone."""
     path = scratch_path(spark, "pagerank-ranks")
-    save_ranks(_graph(spark, data_dir).pagerank(4), path)
+    with _laid_out(spark, data_dir) as graph:
+        save_ranks(graph.pagerank(4), path)
     return resume_pagerank(spark, link_table(spark, data_dir), path, 5)
 
 
 def hits_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """HITS after 10 rounds with square-root rescaling."""
-    return _graph(spark, data_dir).hits(10)
+    with _laid_out(spark, data_dir) as graph:
+        return graph.hits(10)
 
 
 def hits_scores_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook HITS after 10 rounds (Euclidean normalisation)."""
-    return _graph(spark, data_dir).hits(10, norm="l2")
+    with _laid_out(spark, data_dir) as graph:
+        return graph.hits(10, norm="l2")
 
 
 def hits_top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best hubs: ``rank, id, hub``."""
-    scores = _graph(spark, data_dir).hits(10).where(F.col("hub").isNotNull())
+    with _laid_out(spark, data_dir) as graph:
+        scores = graph.hits(10).where(F.col("hub").isNotNull())
     return ranked(scores, 5, "hub")
 
 
 def hits_top_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best authorities: ``rank, id, authority``."""
-    scores = _graph(spark, data_dir).hits(10).where(F.col("authority").isNotNull())
+    with _laid_out(spark, data_dir) as graph:
+        scores = graph.hits(10).where(F.col("authority").isNotNull())
     return ranked(scores, 5, "authority")
 
 
