@@ -27,3 +27,6 @@ def test_jobs_write_their_tables(spark, sf0001):
     assert totals["code"] == totals["prefix"]
     rep = knowledge.query_report(spark, sf0001)
     assert rep.reports["count"].first()["n"] == knowledge.statements(spark, sf0001).count()
+    answered = rep.table.count()
+    rep.release()
+    assert rep.table.count() == answered

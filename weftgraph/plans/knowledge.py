@@ -84,8 +84,16 @@ def triples_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class TripleReport:
+    """Tagged answers, the statement count, and the statements they share."""
+
     table: DataFrame
     reports: dict[str, DataFrame] = field(default_factory=dict)
+    shared: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted statements once the answers have been used."""
+        if self.shared is not None:
+            self.shared.unpersist()
 
 
 def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
@@ -106,7 +114,7 @@ def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
         b = F.col(cols[1]) if cols[1] else F.lit(None).cast("string")
         part = res.select(F.lit(name).alias("query"), a.alias("a"), b.alias("b"))
         answers = part if answers is None else answers.unionByName(part)
-    return TripleReport(answers, {"count": facts.agg(F.count(F.lit(1)).alias("n"))})
+    return TripleReport(answers, {"count": facts.agg(F.count(F.lit(1)).alias("n"))}, rows)
 
 
 def triple_query_report(spark: SparkSession, data_dir: str) -> DataFrame:
