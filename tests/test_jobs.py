@@ -30,3 +30,12 @@ def test_jobs_write_their_tables(spark, sf0001):
     answered = rep.table.count()
     rep.release()
     assert rep.table.count() == answered
+
+
+def test_loaders_write_tables(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="loaded-")
+    direct = viewcounts.load_hit_lines(spark, sf0001).count()
+    assert viewcounts.load_hit_lines(spark, sf0001, out_dir=out).count() == direct
+    assert topics.load_topic_terms(spark, sf0001, out_dir=out).count() == topics.load_topic_terms(spark, sf0001).count()
+    assert topics.load_papers(spark, sf0001, out_dir=out).count() == topics.load_papers(spark, sf0001).count()
+    assert set(os.listdir(out)) >= {"hit_records", "hit_records_quarantine", "topic_terms", "papers"}

@@ -33,14 +33,28 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loading
 
 
-def load_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic-term rows with a weight; rows without one are set aside."""
-    return _load_topic_terms(_terms(spark, data_dir)).rows
+def load_topic_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Topic-term rows with a weight; rows without one are set aside.
+
+    With ``out_dir`` both are written as tables and the written rows are
+    returned.
+    """
+    loaded = _load_topic_terms(_terms(spark, data_dir))
+    if out_dir is not None:
+        loaded = loaded.save(out_dir, "topic_terms")
+    return loaded.rows
 
 
-def load_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paper catalogue, one row per paper id, values unchanged."""
-    return _load_papers(read_table(spark, data_dir, "papers")).rows
+def load_papers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The paper catalogue, one row per paper id, values unchanged.
+
+    With ``out_dir`` the catalogue is written as a table and returned from
+    there.
+    """
+    loaded = _load_papers(read_table(spark, data_dir, "papers"))
+    if out_dir is not None:
+        loaded = loaded.save(out_dir, "papers")
+    return loaded.rows
 
 
 def papers_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:

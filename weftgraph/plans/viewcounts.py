@@ -25,9 +25,16 @@ def hit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_hit_lines(read_table(spark, data_dir, "hit_lines")).rows
 
 
-def load_hit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of all valid view-count lines, repeats included."""
-    return hit_records(spark, data_dir)
+def load_hit_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed records of all valid view-count lines, repeats included.
+
+    With ``out_dir`` the records and the set-aside lines (with their reason)
+    are written as tables and the written records are returned.
+    """
+    loaded = _load_hit_lines(read_table(spark, data_dir, "hit_lines"))
+    if out_dir is not None:
+        loaded = loaded.save(out_dir, "hit_records")
+    return loaded.rows
 
 
 def field_preview(spark: SparkSession, data_dir: str) -> DataFrame:

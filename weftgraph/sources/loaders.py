@@ -34,6 +34,18 @@ class Loaded:
     def release(self) -> None:
         self.rows.unpersist()
 
+    def save(self, out_dir: str, name: str) -> "Loaded":
+        """Write rows to ``out_dir/name`` and set-aside rows to
+        ``out_dir/name_quarantine``; return both read back from there."""
+        spark = self.rows.sparkSession
+        base = out_dir.rstrip("/")
+        self.rows.write.mode("overwrite").parquet(f"{base}/{name}")
+        self.rejected.write.mode("overwrite").parquet(f"{base}/{name}_quarantine")
+        return Loaded(
+            spark.read.schema(self.rows.schema).parquet(f"{base}/{name}"),
+            spark.read.schema(self.rejected.schema).parquet(f"{base}/{name}_quarantine"),
+        )
+
 
 # ---------------------------------------------------------------- view counts
 
