@@ -8,8 +8,8 @@ Jaccard similarity of the weighted shingles (Ertl, "ProbMinHash", 2020).
 
 Signatures are cut into bands, and texts with an equal band are candidates.
 Equal texts are one node from the start.  In each bucket all nodes are compared
-with one of them; then nodes of the bucket that are still in different groups
-are compared with each other.  A link is an exact Jaccard similarity of the
+with one of them; buckets whose nodes are still in different groups are then
+compared in whole, block by block.  A link is an exact Jaccard similarity of the
 shingle sets of at least the threshold; groups are the connected components.
 """
 
@@ -31,6 +31,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 44
 #: Texts hashed at a time; with the text's number a shingle's hash fills 64 bits.
 _TEXTS_AT_ONCE = 2048
+#: Size of the blocks in which the nodes of a large bucket are compared.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
 
 
 def weighted_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,13 +98,17 @@ def _shingle_sets(size: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are similar enough, checked exactly."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets(needed: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``node, shingles`` of the distinct nodes of ``needed``."""
     # One text per node: that of the row which stands for it.
-    chosen = nodes.join(needed, "node", "left_semi").select("node", F.col("id").alias("first_id"))
+    chosen = nodes.join(needed.distinct(), "node", "left_semi").select("node", F.col("id").alias("first_id"))
+    chosen = broadcast_if_small(kept(chosen, "compared-texts"))
     one = texts.join(chosen, "node").where(F.col("id").eqNullSafe(F.col("first_id"))).select("node", "text")
-    sets = cut_lineage(one.mapInArrow(_shingle_sets(size), "node binary, shingles array<bigint>"))
+    return kept(one.mapInArrow(_shingle_sets(size), "node binary, shingles array<bigint>"), "shingle-sets")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` whose shingle sets are similar enough, checked exactly."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -111,6 +117,68 @@ def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, threshold: floa
     return cut_lineage(both.where(shared >= F.lit(threshold) * union).select("a", "b").distinct())
 
 
+def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each two of the sets share, as a matrix."""
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = np.bincount(column, minlength=len(values)) > 1
+    column, row = (np.cumsum(common) - 1)[column[common[column]]], row[common[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common.sum()), columns):
+        lo, hi = np.searchsorted(column, (start, start + columns))
+        part = np.zeros((len(sets), columns), np.float32)
+        part[row[lo:hi], column[lo:hi] - start] = 1
+        total += part @ part.T
+    return total
+
+
+def _connecting_links(threshold: float):
+    """Compares all texts of a block, and returns only as many links as connect them."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        nodes, sets = block["node"].to_pylist(), [np.asarray(s.values) for s in block["shingles"]]
+        size = np.array([len(s) for s in sets])
+        shared = shared_counts(sets)
+        similar = shared >= threshold * (size[:, None] + size[None] - shared)
+        unseen, links = np.ones(len(nodes), bool), []
+        for root in range(len(nodes)):
+            reached = [root] if unseen[root] else []
+            unseen[root] = False
+            while reached:
+                at = reached.pop()
+                new = np.flatnonzero(similar[at] & unseen)
+                unseen[new] = False
+                links += [(nodes[at], nodes[k]) for k in new]
+                reached.extend(new)
+        columns = zip(*links, strict=True) if links else ([], [])
+        return pa.table([pa.array(c, pa.binary()) for c in columns], ["a", "b"])
+
+    return run
+
+
+def _links_in_blocks(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect the similar nodes of each bucket of ``band, node``.
+
+    A large bucket is dealt into blocks, and every two blocks meet in one task,
+    so that no task holds more than two and no pair is written as a row.
+    """
+    sized = buckets.join(sets.select("node", F.size("shingles").alias("size")), "node")
+    counts = sized.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    counts = broadcast_if_small(kept(counts.select("band", blocks.alias("blocks")), "bucket-blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("own"))
+    )
+    dealt = buckets.join(counts, "band").withColumn("own", own).select("band", "node", "own", F.explode(others).alias("other"))
+    meeting = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
+    found = meeting.join(sets, "node").groupBy("band", "i", "j").applyInArrow(_connecting_links(threshold), "a binary, b binary")
+    return cut_lineage(found.distinct())
+
+
 def _has_words(column: str) -> Column:
     return F.coalesce(F.col(column).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
@@ -127,24 +195,17 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, bands: int, r
         members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a != z").select("band", "a")
     )
     shared = cut_lineage(members.join(leaders, "band"))
-    tried = shared.where("node != a").select("a", F.col("node").alias("b")).distinct()
-    links = _links(tried, texts, nodes, threshold, shingle_words)
+    tried = cut_lineage(shared.where("node != a").select("a", F.col("node").alias("b")).distinct())
+    sets = _sets(tried.select(F.explode(F.array("a", "b")).alias("node")), texts, nodes, shingle_words)
+    links = _links(tried, sets, threshold)
     groups = connected_components(links, "a", "b")
 
-    # Buckets whose nodes are not all in one group: the pairs not yet compared.
-    placed = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "band", "node", "a", F.coalesce("component", "node").alias("component")
-    )
-    placed = cut_lineage(placed)
-    mixed = placed.where("node != a").groupBy("band").agg(
-        F.min("component").alias("least"), F.max("component").alias("most")
-    ).where("least != most").select("band")
-    rest = cut_lineage(placed.where("node != a").join(mixed, "band", "left_semi").select("band", "node", "component"))
-    left, right = rest.alias("l"), rest.alias("r")
-    untried = left.join(
-        right, (F.col("l.band") == F.col("r.band")) & (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
-    ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    more = _links(cut_lineage(untried), texts, nodes, threshold, shingle_words)
+    # Buckets whose nodes, the leader apart, are not all in one group by now.
+    placed = shared.where("node != a").join(groups.withColumnRenamed("id", "node"), "node", "left")
+    placed = cut_lineage(placed.select("band", "node", F.coalesce("component", "node").alias("component")))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    rest = placed.join(mixed.where("least != most").select("band"), "band", "left_semi").select("band", "node")
+    more = _links_in_blocks(kept(rest, "mixed-buckets"), sets, threshold)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
 
