@@ -9,7 +9,7 @@ everywhere.  Only built-in Spark functions run on the documents.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _placed_seeds(df: DataFrame, masks: Sequence[str], key: str, at: str) -> DataFrame:
     """``key, at, seed`` with a row for each window and mask; ``df`` has ``key, words``.
 
@@ -79,20 +84,21 @@ def contaminated_texts(
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     aligned = kept(hits.select("text_key", "item_id", shift).distinct(), "benchmark-hits")
 
-    agree = F.transform("item_words", lambda w, j: F.when(F.get("words", j + F.col("shift")) == w, 1).otherwise(0))
     length = F.least(F.size("item_words"), F.lit(window))
-    best = F.array_max(
-        F.transform(
-            F.sequence(F.lit(1), F.size("item_words") - length + 1),
-            lambda i: F.aggregate(F.slice("agree", i, length), F.lit(0), lambda total, one: total + one),
+
+    def agreeing(words: Column) -> Column:
+        return F.transform("item_words", lambda w, j: F.when(F.get(words, j + F.col("shift")) == w, 1).otherwise(0))
+
+    def best(agree: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size("item_words") - length + 1)
+        return F.array_max(
+            F.transform(starts, lambda i: F.aggregate(F.slice(agree, i, length), F.lit(0), lambda total, one: total + one))
         )
-    )
+
     return (
         texts.join(broadcast_if_small(aligned), "text_key")
         .join(items, "item_id")
-        .select("text_key", "item_id", "item_words", "shift", words_of(F.col("text")).alias("words"))
-        .select("text_key", "item_id", "item_words", agree.alias("agree"))
-        .select("text_key", "item_id", best.alias("matched"), length.alias("length"))
+        .select("text_key", "item_id", length.alias("length"), _once(_once(words_of(F.col("text")), agreeing), best).alias("matched"))
         .where(F.col("matched") >= F.lit(agreement) * F.col("length"))
         .groupBy("text_key", "item_id")
         .agg(F.max("matched").alias("matched"))
