@@ -14,7 +14,7 @@ from weftgraph.sources.loaders import load_members
 @pytest.fixture(scope="module")
 def people_graph(spark):
     people = spark.createDataFrame(
-        [(1, "Kendall", "A", 20), (2, "Bob", "B", 31), (3, "Cleo", "C", 40), (4, "Kendall", "D", 25), (5, "Eve", "E", 50)],
+        [(1, "Orrin", "A", 20), (2, "Bob", "B", 31), (3, "Cleo", "C", 40), (4, "Orrin", "D", 25), (5, "Eve", "E", 50)],
         "id bigint, first_name string, last_name string, age int",
     )
     ties = spark.createDataFrame(
@@ -27,10 +27,10 @@ def people_graph(spark):
 def test_property_graph(people_graph):
     g = people_graph
     assert g.triplets().count() == 5
-    assert g.find_vertices(F.col("first_name") == "Kendall").first()["id"] == 1
-    assert g.incident_count("first_name", "Kendall").first()["n"] == 4
-    names = sorted(r.first_name for r in g.neighbors("first_name", "Kendall", "first_name", F.col("kind") == "friend").collect())
-    assert names == ["Bob", "Bob", "Kendall"]
+    assert g.find_vertices(F.col("first_name") == "Orrin").first()["id"] == 1
+    assert g.incident_count("first_name", "Orrin").first()["n"] == 4
+    names = sorted(r.first_name for r in g.neighbors("first_name", "Orrin", "first_name", F.col("kind") == "friend").collect())
+    assert names == ["Bob", "Bob", "Orrin"]
     mean = {r.id: r.mean_age for r in g.neighbor_mean("age").collect()}
     assert mean == {1: 31.0, 2: 26.0, 3: 25.0, 4: 20.0}
     exact = {r.id: round(r.mean_age, 6) for r in g.neighbor_mean("age", exact=True).collect()}
@@ -47,9 +47,9 @@ def test_unknown_endpoint_has_null_attributes(spark):
 
 
 def test_sql_view_filter(spark):
-    students = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "d", 25)], "id bigint, first_name string, age int")
-    got = sorted(r.first_name for r in members_older_than(spark, students, 18, view="students").collect())
-    assert got == ["b", "d"]
+    pupils = spark.createDataFrame([(1, "Mira", 12), (2, "Tove", 34), (3, "Ansel", 19)], "id bigint, first_name string, age int")
+    got = sorted(r.first_name for r in members_older_than(spark, pupils, 18, view="pupils").collect())
+    assert got == ["Ansel", "Tove"]
 
 
 def test_rollups(spark):
@@ -65,15 +65,15 @@ def test_rollups(spark):
 
 
 TRIPLES = [
-    ("<Region1>", "<hasCapital>", "<Nantes>"),
-    ("<Ann>", "<livesIn>", "<Paris>"),
+    ("<Region1>", "<hasCapital>", "<Ostrel>"),
+    ("<Ann>", "<livesIn>", "<Marn>"),
     ("<Ann>", "<isLeaderOf>", "<Org1>"),
     ("<Ann>", "<isLeaderOf>", "<Org2>"),
-    ("<Bo>", "<livesIn>", "<Paris>"),
+    ("<Bo>", "<livesIn>", "<Marn>"),
     ("<Cy>", "<playsFor>", "<Club1>"),
     ("<Cy>", "<playsFor>", "<Club1>"),
     ("<Di>", "<playsFor>", "<Club2>"),
-    ("<Club1>", "<isLocatedIn>", "<United_Kingdom>"),
+    ("<Club1>", "<isLocatedIn>", "<Veldland>"),
     ("<Ed>", "<livesIn>", None),
 ]
 
@@ -84,11 +84,11 @@ def facts(spark):
 
 
 def test_triple_patterns(facts):
-    assert [r.x for r in triples.match(facts, [("?x", "<hasCapital>", "<Nantes>")]).collect()] == ["<Region1>"]
+    assert [r.x for r in triples.match(facts, [("?x", "<hasCapital>", "<Ostrel>")]).collect()] == ["<Region1>"]
     assert triples.match(facts, [("<Ann>", "?p", "?o")]).count() == 3
-    star = triples.match(facts, [("?x", "<livesIn>", "<Paris>"), ("?x", "<isLeaderOf>", "?z")])
+    star = triples.match(facts, [("?x", "<livesIn>", "<Marn>"), ("?x", "<isLeaderOf>", "?z")])
     assert sorted(tuple(r) for r in star.collect()) == [("<Ann>", "<Org1>"), ("<Ann>", "<Org2>")]
-    chain = triples.match(facts, [("?x", "<playsFor>", "?y"), ("?y", "<isLocatedIn>", "<United_Kingdom>")], ["y", "x"])
+    chain = triples.match(facts, [("?x", "<playsFor>", "?y"), ("?y", "<isLocatedIn>", "<Veldland>")], ["y", "x"])
     assert [tuple(r) for r in chain.collect()] == [("<Club1>", "<Cy>")] * 2
 
 
@@ -107,4 +107,4 @@ def test_repeated_variable_in_one_pattern(spark):
 
 def test_disconnected_patterns_are_refused(facts):
     with pytest.raises(ValueError):
-        triples.match(facts, [("?x", "<livesIn>", "<Paris>"), ("?y", "<playsFor>", "?z")])
+        triples.match(facts, [("?x", "<livesIn>", "<Marn>"), ("?y", "<playsFor>", "?z")])

@@ -21,15 +21,13 @@ def test_jobs_write_their_tables(spark, sf0001):
     assert rank.reports["top_hubs"].count() == 5
     assert os.listdir(f"{out}/links") == ["page_ranks"]
     soc = social.social_report(spark, sf0001, out_dir=f"{out}/social")
-    assert soc.reports["ilsabet_ties"].first()["n"] >= 0
+    assert soc.reports["ilsabet_ties"].first()["n"] == social.graph_incident_count(spark, sf0001).first()["n"]
     roll = viewcounts.rollup(spark, sf0001, out_dir=f"{out}/views")
     totals = {r.level: r.t for r in roll.table.groupBy("level").sum("total").withColumnRenamed("sum(total)", "t").collect()}
     assert totals["code"] == totals["prefix"]
     rep = knowledge.query_report(spark, sf0001)
     assert rep.reports["count"].first()["n"] == knowledge.statements(spark, sf0001).count()
-    answered = rep.table.count()
-    rep.release()
-    assert rep.table.count() == answered
+    assert {r["query"] for r in rep.table.select("query").distinct().collect()} <= {"q1", "q2", "q3", "q4"}
 
 
 def test_loaders_write_tables(spark, sf0001):

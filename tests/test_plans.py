@@ -41,7 +41,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
 
 def test_pagerank_step_leaves_edges_in_place(spark, sf0001):
     graph = links.LinkGraph(links.link_table(spark, sf0001))
-    step = graph.rank_spread.send(graph.initial_ranks(), "id", "score")
+    step = graph.forward.send(graph.initial_ranks(), "id", "score", shared=True)
     step.collect()
     text = step._jdf.queryExecution().executedPlan().toString()
     # The laid-out edges are read from the cache with no exchange above them.

@@ -6,10 +6,13 @@ Expected values were worked out by hand from the update rules in
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from weftgraph.operators.propagate import EdgeSpread
+from weftgraph.plans import links as plans
 from weftgraph.operators.ranking import LinkGraph, adjacency, score_delta, vertex_count
 from weftgraph.plans.links import ranked
 from weftgraph.sources.loaders import load_links
@@ -163,3 +166,17 @@ def test_hot_sender_is_spread_over_partitions(spark):
     ranks = spark.createDataFrame([(s, 1.0) for s in {p[0] for p in pairs}], "id string, x double")
     got = {r.id: r.total for r in spread.send(ranks).collect()}
     assert len(got) == 300 and all(v == 2.0 for k, v in got.items() if k in {"t0", "t99"})
+
+
+def test_a_changed_table_is_ranked_anew_and_nothing_stays_cached(spark):
+    def ranks(pairs, folder):
+        spark.createDataFrame(pairs, "src string, dst string").write.mode("overwrite").parquet(f"{folder}/links.parquet")
+        spark.catalog.refreshByPath(folder)
+        return {r.id: round(r.score, 6) for r in plans.pagerank_4(spark, folder).collect()}
+
+    folder = tempfile.mkdtemp(prefix="changing-links-")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert set(ranks([("a", "b"), ("b", "a")], folder)) == {"a", "b"}
+    assert set(ranks([("x", "y"), ("y", "x")], folder)) == {"x", "y"}
+    plans.hits_scores(spark, folder)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached

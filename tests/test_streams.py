@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from weftgraph.functions.time import hour_of_view_file
 from weftgraph.streaming import viewcounts as streams
 
 SCHEMA = "file_name string, arrived_at timestamp, line_no int, line string"
@@ -69,3 +73,38 @@ def test_hourly_prefix_totals_close_hours_and_set_late_lines_aside(spark):
     assert {(r.hour, r.prefix) for r in closed} >= {(at(1, 0, 0), "en"), (at(1, 1, 0), "en")}
     aside = {r.reason for r in spark.read.parquet(layout.path("set_aside")).collect()}
     assert aside == {"late", "fewer than 4 fields"}
+
+
+def test_hours_are_utc_in_any_session_time_zone(spark):
+    names = spark.createDataFrame([("views-20160327-020000-00.txt",)], "f string")
+    try:
+        for zone in ("America/New_York", "Europe/Paris", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert names.select(F.unix_seconds(hour_of_view_file("f")).alias("s")).first()["s"] == 1459044000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def hourly_rows(hours):
+    """One made-up line per hour of March 2016, arriving an hour later."""
+    return [(f"views-201603{1 + h // 24:02d}-{h % 24:02d}0000-00.txt", at(1 + (h + 1) // 24, (h + 1) % 24), 1, "en A 1 1") for h in hours]
+
+
+def test_spans_of_many_files_lose_no_on_time_line(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    layout = streams.StreamLayout(f"{root}/job")
+    for span in (range(0, 60), range(60, 120)):
+        rows = spark.createDataFrame(hourly_rows(reversed(span)), SCHEMA)
+        rows.repartition(16, "file_name").write.mode("append").parquet(f"{root}/source")
+        streams.run_hourly_prefix_totals(spark, f"{root}/source", layout)
+    assert streams.hourly_prefix_totals(spark, layout).groupBy().sum("total").first()[0] == 120
+
+
+def test_dropped_on_time_lines_raise(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    layout = streams.StreamLayout(f"{root}/job")
+    land(spark, f"{root}/source", hourly_rows([100]))
+    streams.run_hourly_prefix_totals(spark, f"{root}/source", layout)
+    land(spark, f"{root}/source", hourly_rows([1]))
+    with pytest.raises(streams.OnTimeRowsDropped):
+        streams.run_hourly_prefix_totals(spark, f"{root}/source", layout)

@@ -22,5 +22,5 @@ def hour_of_view_file(file_name: Column | str) -> Column:
     stamp = F.regexp_extract(col, r"^views-([0-9]{8})-([0-9]{2})0000-", 1)
     hour = F.regexp_extract(col, r"^views-([0-9]{8})-([0-9]{2})0000-", 2)
     return F.when(
-        stamp != "", F.try_to_timestamp(F.concat(stamp, hour), F.lit("yyyyMMddHH"))
+        stamp != "", F.try_to_timestamp(F.concat(stamp, hour, F.lit("+0000")), F.lit("yyyyMMddHHZ"))
     )

@@ -18,10 +18,12 @@ a line (the file source, the state store and the sinks are exactly-once).
   open in the state store, so it can report complete totals at any stop.
 
 The watermark trails the latest hour seen by a minute more than ``1 hour +
-lateness``.  Files land after their hour starts and in arrival order, so
-every line the watermark would drop is also late by the rule above, and no
-on-time line can reach an hour already closed: the explicit on-time filter
-alone decides what counts, however the input is split into batches.
+lateness``, and moves between micro-batches only.  As long as no batch holds
+lines that arrived before those of an earlier batch, every line the watermark
+would drop is also late by the rule above.  Files that land together are read
+in no set order, so they belong in one batch: leave ``max_files_per_trigger``
+unset unless each file holds a later span of arrivals than the one before.  A
+run that did drop on-time lines raises :class:`OnTimeRowsDropped`.
 """
 
 from __future__ import annotations
@@ -197,6 +199,21 @@ def start_hourly_prefix_totals(
     return [closed, aside]
 
 
+class OnTimeRowsDropped(RuntimeError):
+    """An on-time line came in a batch after the one that closed its hour."""
+
+
+def refuse_dropped_rows(query: StreamingQuery) -> None:
+    """Raise if the watermark dropped rows; they passed the on-time filter."""
+    dropped = sum(
+        state["numRowsDroppedByWatermark"] for p in query.recentProgress for state in p["stateOperators"]
+    )
+    if dropped:
+        raise OnTimeRowsDropped(
+            f"{dropped} totals of on-time lines reached closed hours; files must be read in the order they arrived"
+        )
+
+
 def run_hourly_prefix_totals(
     spark: SparkSession,
     source_dir: str,
@@ -209,6 +226,7 @@ def run_hourly_prefix_totals(
         spark, source_dir, layout, lateness_hours, max_files_per_trigger
     ):
         q.awaitTermination()
+        refuse_dropped_rows(q)
 
 
 def hourly_prefix_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
