@@ -6,15 +6,14 @@ shuffles the whole edge list, and a vertex with a third of all edges puts a
 third of the work in one task.  :class:`EdgeSpread` avoids both:
 
 * edges are laid out once, hash-partitioned on ``(sender, shard)`` and
-  persisted, so steps never move them again;
-* a sender's out-edges are cut into shards of at most ``shard_rows`` edges
-  (by a hash of the receiver), so a hub's edges spread over many tasks;
+  persisted until ``release``, so steps never move them again;
+* a sender with more than ``shard_rows`` edges is cut into shards of about
+  that size (by a hash of the receiver), so a hub's edges spread over many
+  tasks.  Only these senders are looked up, in a list of at most ``edges /
+  shard_rows`` rows that is broadcast; no join brings a hub's edges together;
 * each step only moves the vector: every value is copied to the shards of
-  its sender (one copy per ``shard_rows`` edges), hash-partitioned the same
-  way as the edges, and joined without moving the edges.  Only senders with
-  more than one shard need copies; there are at most ``edges / shard_rows``
-  of them, and that table is joined by size: broadcast when its measured
-  size is under the session's broadcast threshold, shuffled otherwise;
+  its sender, hash-partitioned the same way as the edges, and joined without
+  moving the edges;
 * the per-receiver sum aggregates partially on the map side, so a receiver
   hub costs one row per task on the shuffle.
 """
@@ -24,10 +23,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftgraph.session import shuffle_partitions
+from weftgraph.session import cut_lineage, shuffle_partitions
 
 DEFAULT_SHARD_ROWS = 1_000_000
 
@@ -36,10 +35,9 @@ DEFAULT_SHARD_ROWS = 1_000_000
 class EdgeSpread:
     """Edges laid out for repeated propagation from senders to receivers."""
 
-    edges: DataFrame  # sender, shard, receiver, weight
-    split: DataFrame  # sender, shards: the shard list of senders with several
+    edges: DataFrame  # sender, shard, receiver, weight, degree
+    split: DataFrame | None  # sender, shards: the senders with several shards, if any
     partitions: int
-    any_split: bool = True
 
     @classmethod
     def build(
@@ -50,59 +48,52 @@ class EdgeSpread:
         weight: str | None = None,
         shard_rows: int = DEFAULT_SHARD_ROWS,
         partitions: int | None = None,
-        divide_by_degree: bool = False,
     ) -> "EdgeSpread":
-        """Lay out ``edges``; ``weight`` defaults to 1 per edge.
-
-        With ``divide_by_degree`` each weight is divided by the sender's
-        number of edges, as PageRank shares a rank among out-links.
-        """
+        """Lay out ``edges``; ``weight`` defaults to 1 per edge."""
         if shard_rows < 1:
             raise ValueError("shard_rows must be positive")
-        spark = edges.sparkSession
-        parts = partitions or shuffle_partitions(spark)
+        parts = partitions or shuffle_partitions(edges.sparkSession)
         e = edges.select(
             F.col(sender).alias("sender"),
             F.col(receiver).alias("receiver"),
             (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("weight"),
         )
-        degree = e.groupBy("sender").agg(F.count(F.lit(1)).alias("_deg"))
-        counts = degree.select(
-            "sender",
-            "_deg",
-            F.ceil(F.col("_deg") / F.lit(shard_rows)).cast("int").alias("_n"),
+        degrees = e.groupBy("sender").agg(F.count(F.lit(1)).alias("_deg"))
+        split = cut_lineage(
+            degrees.where(F.col("_deg") > shard_rows).select(
+                "sender", "_deg", F.ceil(F.col("_deg") / F.lit(shard_rows)).cast("int").alias("_n")
+            )
         )
-        w = F.col("weight") / F.col("_deg") if divide_by_degree else F.col("weight")
+        if split.isEmpty():
+            split = None
+            e = e.select("*", F.lit(None).cast("bigint").alias("_deg"), F.lit(1).alias("_n"))
+        else:
+            # At most edges / shard_rows rows: a proven bound.
+            e = e.join(F.broadcast(split), "sender", "left")
+            split = split.select("sender", F.sequence(F.lit(0), F.col("_n") - 1).alias("shards"))
+        shard = F.pmod(F.xxhash64("receiver"), F.coalesce("_n", F.lit(1))).cast("int")
+        # A sender in one shard has its degree there; the others' is in the list.
+        own = F.count(F.lit(1)).over(Window.partitionBy("sender", "shard"))
         laid = (
-            e.join(counts, "sender")
-            .select(
-                "sender",
-                F.pmod(F.xxhash64("receiver"), F.col("_n")).cast("int").alias("shard"),
-                "receiver",
-                w.alias("weight"),
-            )
+            e.withColumn("shard", shard)
             .repartition(parts, "sender", "shard")
+            .select("sender", "shard", "receiver", "weight", F.coalesce("_deg", own).alias("degree"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        split = (
-            counts.where(F.col("_n") > 1)
-            .select("sender", F.sequence(F.lit(0), F.col("_n") - 1).alias("shards"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        return cls(laid, split, parts, not split.isEmpty())
+        return cls(laid, split, parts)
 
-    def send(self, values: DataFrame, id_col: str = "id", value_col: str = "x") -> DataFrame:
+    def send(
+        self, values: DataFrame, id_col: str = "id", value_col: str = "x", shared: bool = False
+    ) -> DataFrame:
         """``id, total``: per receiver, the sum of sender value times weight.
 
-        Senders without a value send nothing, and receivers that get nothing
-        have no row.
+        With ``shared`` a sender's value is divided by its number of edges
+        first, as PageRank shares a rank among out-links.  Senders without a
+        value send nothing, and receivers that get nothing have no row.
         """
-        # At most edges / shard_rows senders have several shards; the
-        # planner broadcasts their persisted, measured list when it is under
-        # the broadcast threshold and shuffles it otherwise.
         copies = values.select(F.col(id_col).alias("sender"), F.col(value_col).alias("_x"))
-        if self.any_split:
-            copies = copies.join(self.split, "sender", "left").select(
+        if self.split is not None:
+            copies = copies.join(F.broadcast(self.split), "sender", "left").select(
                 "sender",
                 F.explode(F.coalesce(F.col("shards"), F.array(F.lit(0)))).alias("shard"),
                 "_x",
@@ -113,13 +104,14 @@ class EdgeSpread:
         # Hash-build on the value side and stream the laid-out edges where
         # they sit; without the hint the planner may broadcast the edge
         # table from the driver on every step.
+        weight = F.col("weight") / F.col("degree") if shared else F.col("weight")
         return (
             copies.hint("shuffle_hash")
             .join(self.edges, ["sender", "shard"])
             .groupBy(F.col("receiver").alias("id"))
-            .agg(F.sum(F.col("_x") * F.col("weight")).alias("total"))
+            .agg(F.sum(F.col("_x") * weight).alias("total"))
         )
 
     def release(self) -> None:
+        """Drop the persisted edges; results that were checkpointed stay."""
         self.edges.unpersist()
-        self.split.unpersist()

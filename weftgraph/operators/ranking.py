@@ -20,9 +20,10 @@ receives scalars (a total, a change, a norm).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from weftgraph.operators.propagate import DEFAULT_SHARD_ROWS, EdgeSpread
 from weftgraph.session import cut_lineage, cut_lineage_observed
 
 DAMPING = 0.85
+T = TypeVar("T")
 
 
 # ------------------------------------------------------------------ structure
@@ -74,25 +76,20 @@ def adjacency_pairs(links: DataFrame, reverse: bool = False) -> DataFrame:
 
 @dataclass
 class LinkGraph:
-    """A link graph laid out once for repeated PageRank and HITS steps."""
+    """A link graph laid out once for repeated PageRank and HITS steps.
+
+    Build it with :func:`analysed`, which fixes the links and frees the layout.
+    """
 
     links: DataFrame
     shard_rows: int = DEFAULT_SHARD_ROWS
-    _rank_spread: EdgeSpread | None = None
     _forward: EdgeSpread | None = None
     _backward: EdgeSpread | None = None
     _vertices: DataFrame | None = None
 
-    @property
-    def rank_spread(self) -> EdgeSpread:
-        if self._rank_spread is None:
-            self._rank_spread = EdgeSpread.build(
-                self.links, "src", "dst", shard_rows=self.shard_rows, divide_by_degree=True
-            )
-        return self._rank_spread
-
     @property
     def forward(self) -> EdgeSpread:
+        """Edges from source to target; PageRank and HITS share them."""
         if self._forward is None:
             self._forward = EdgeSpread.build(self.links, "src", "dst", shard_rows=self.shard_rows)
         return self._forward
@@ -106,18 +103,18 @@ class LinkGraph:
     @property
     def vertices(self) -> DataFrame:
         if self._vertices is None:
-            self._vertices = vertices(self.links).persist(StorageLevel.MEMORY_AND_DISK)
+            self._vertices = cut_lineage(vertices(self.links))
         return self._vertices
 
     def vertex_total(self) -> int:
         return self.vertices.count()
 
     def release(self) -> None:
-        for spread in (self._rank_spread, self._forward, self._backward):
+        """Drop the persisted edges; ranks and scores already computed stay."""
+        for spread in (self._forward, self._backward):
             if spread is not None:
                 spread.release()
-        if self._vertices is not None:
-            self._vertices.unpersist()
+        self._forward = self._backward = None
 
     # -------------------------------------------------------------- PageRank
 
@@ -127,7 +124,7 @@ class LinkGraph:
         return base.select("id", F.lit(1.0).alias("score"))
 
     def _updated(self, ranks: DataFrame, damping: float, keep_all: bool) -> DataFrame:
-        sums = self.rank_spread.send(ranks, "id", "score")
+        sums = self.forward.send(ranks, "id", "score", shared=True)
         if keep_all:
             sums = self.vertices.join(sums, "id", "left")
             total = F.coalesce(F.col("total"), F.lit(0.0))
@@ -239,7 +236,20 @@ class LinkGraph:
             out = out.join(authority.withColumnRenamed("x", "authority"), "id", "left")
         else:
             out = out.withColumn("authority", F.lit(None).cast("double"))
-        return out.select("id", "hub", "authority")
+        return cut_lineage(out.select("id", "hub", "authority"))
+
+
+def analysed(links: DataFrame, use: Callable[[LinkGraph], T]) -> T:
+    """``use(graph)`` on the links as they are now, with the laid-out edges freed after.
+
+    The links are checkpointed, so a cached layout belongs to this call alone
+    and a later call over a changed table never meets it.
+    """
+    graph = LinkGraph(cut_lineage(links))
+    try:
+        return use(graph)
+    finally:
+        graph.release()
 
 
 def _rescale(vector: DataFrame, norm: str) -> DataFrame:

@@ -20,14 +20,9 @@ QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Stack the columns into ``column, value`` rows, nulls dropped."""
-    parts = [
-        df.select(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull())
+    cells = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]
+    # One pass over the input, whatever it cost to build.
+    return df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where(F.col("value").isNotNull())
 
 
 def _moments(long: DataFrame) -> DataFrame:

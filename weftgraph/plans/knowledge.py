@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.operators import triples
 from weftgraph.plans import links as _links_sql
-from weftgraph.operators.ranking import LinkGraph
+from weftgraph.operators.ranking import analysed
+from weftgraph.session import cut_lineage
 from weftgraph.sources.loaders import load_facts as _load_facts
 from weftgraph.sources.tables import read_table
 
@@ -84,29 +84,23 @@ def triples_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class TripleReport:
-    """Tagged answers, the statement count, and the statements they share."""
+    """Tagged answers and the statement count."""
 
     table: DataFrame
     reports: dict[str, DataFrame] = field(default_factory=dict)
-    shared: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the persisted statements once the answers have been used."""
-        if self.shared is not None:
-            self.shared.unpersist()
 
 
 def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
     """Load the statements once, count them, answer the four fixed queries.
 
     One scan keeps the statements that can match some pattern of the four
-    queries, and only those are persisted (memory, then disk) while the
+    queries, and only those are written to the checkpoint folder, where the
     queries share them; the count covers every row.  The answers come back
     as one table tagged by query.
     """
     facts = statements(spark, data_dir)
     patterns = [p for _, pats, _ in REPORT_QUERIES for p in pats]
-    rows = facts.where(triples.relevant(patterns)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cut_lineage(facts.where(triples.relevant(patterns)))
     answers = None
     for name, patterns, cols in REPORT_QUERIES:
         res = triples.match(rows, patterns)
@@ -114,7 +108,7 @@ def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
         b = F.col(cols[1]) if cols[1] else F.lit(None).cast("string")
         part = res.select(F.lit(name).alias("query"), a.alias("a"), b.alias("b"))
         answers = part if answers is None else answers.unionByName(part)
-    return TripleReport(answers, {"count": facts.agg(F.count(F.lit(1)).alias("n"))}, rows)
+    return TripleReport(answers, {"count": facts.agg(F.count(F.lit(1)).alias("n"))})
 
 
 def triple_query_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +128,7 @@ def entity_links(facts: DataFrame) -> DataFrame:
 
 def fact_entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of entities over subject-to-object links, 9 updates."""
-    return LinkGraph(entity_links(statements(spark, data_dir))).pagerank(9)
+    return analysed(entity_links(statements(spark, data_dir)), lambda graph: graph.pagerank(9))
 
 
 # ---------------------------------------------------------------- reference SQL

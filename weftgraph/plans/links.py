@@ -7,7 +7,9 @@ an empty end are set aside and repeated links count once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +22,16 @@ from weftgraph.session import scratch_path
 from weftgraph.sources.loaders import load_links as _load_links
 from weftgraph.sources.tables import read_table
 
+T = TypeVar("T")
+
 
 def link_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, non-empty links of ``data_dir``."""
     return _load_links(read_table(spark, data_dir, "links")).rows
 
 
-def _graph(spark: SparkSession, data_dir: str) -> LinkGraph:
-    return LinkGraph(link_table(spark, data_dir))
+def _analysed(spark: SparkSession, data_dir: str, use: Callable[[LinkGraph], T]) -> T:
+    return ranking.analysed(link_table(spark, data_dir), use)
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +56,12 @@ def graph_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_4(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank after exactly 4 updates."""
-    return _graph(spark, data_dir).pagerank(4)
+    return _analysed(spark, data_dir, lambda graph: graph.pagerank(4))
 
 
 def pagerank_9(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank after exactly 9 updates."""
-    return _graph(spark, data_dir).pagerank(9)
+    return _analysed(spark, data_dir, lambda graph: graph.pagerank(9))
 
 
 def ranked(scores: DataFrame, k: int, score_col: str = "score") -> DataFrame:
@@ -68,21 +72,23 @@ def ranked(scores: DataFrame, k: int, score_col: str = "score") -> DataFrame:
 
 def pagerank_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 best pages after 9 updates: ``rank, id, score``."""
-    return ranked(_graph(spark, data_dir).pagerank(9), 10)
+    return ranked(_analysed(spark, data_dir, lambda graph: graph.pagerank(9)), 10)
 
 
 def pagerank_top_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 greatest ids as text with their rank after 4 updates."""
-    scores = _graph(spark, data_dir).pagerank(4)
+    scores = _analysed(spark, data_dir, lambda graph: graph.pagerank(4))
     return top_k(scores, 10, [F.col("id").desc()], rank_col=None).select("id", "score")
 
 
 def pagerank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute change of rank between 4 and 9 updates, on pages in both."""
-    graph = _graph(spark, data_dir)
-    four = graph.pagerank(4)
-    nine = graph.pagerank(5, initial=four)
-    return ranking.score_delta(four, nine)
+
+    def both(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
+        four = graph.pagerank(4)
+        return four, graph.pagerank(5, initial=four)
+
+    return ranking.score_delta(*_analysed(spark, data_dir, both))
 
 
 def _with_updates(ranks: DataFrame, updates: int) -> DataFrame:
@@ -91,19 +97,19 @@ def _with_updates(ranks: DataFrame, updates: int) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank until the total rank settles, with the update count."""
-    ranks, done = _graph(spark, data_dir).pagerank_until(criterion="total")
+    ranks, done = _analysed(spark, data_dir, lambda graph: graph.pagerank_until(criterion="total"))
     return _with_updates(ranks, done)
 
 
 def pagerank_l1_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank until the summed per-page change settles."""
-    ranks, done = _graph(spark, data_dir).pagerank_until(criterion="l1")
+    ranks, done = _analysed(spark, data_dir, lambda graph: graph.pagerank_until(criterion="l1"))
     return _with_updates(ranks, done)
 
 
 def pagerank_keep_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """9 updates in which every page keeps a rank (0.15 without in-links)."""
-    return _graph(spark, data_dir).pagerank(9, keep_all=True)
+    return _analysed(spark, data_dir, lambda graph: graph.pagerank(9, keep_all=True))
 
 
 def save_ranks(ranks: DataFrame, path: str) -> None:
@@ -116,35 +122,35 @@ def resume_pagerank(
 ) -> DataFrame:
     """Continue PageRank for ``updates`` more updates from saved ranks."""
     saved = spark.read.schema("id string, score double").parquet(ranks_path)
-    return LinkGraph(links).pagerank(updates, initial=saved)
+    return ranking.analysed(links, lambda graph: graph.pagerank(updates, initial=saved))
 
 
 def pagerank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """4 updates saved as a table, then 5 more from that table alone."""
     path = scratch_path(spark, "pagerank-ranks")
-    save_ranks(_graph(spark, data_dir).pagerank(4), path)
+    save_ranks(_analysed(spark, data_dir, lambda graph: graph.pagerank(4)), path)
     return resume_pagerank(spark, link_table(spark, data_dir), path, 5)
 
 
 def hits_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """HITS after 10 rounds with square-root rescaling."""
-    return _graph(spark, data_dir).hits(10)
+    return _analysed(spark, data_dir, lambda graph: graph.hits(10))
 
 
 def hits_scores_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook HITS after 10 rounds (Euclidean normalisation)."""
-    return _graph(spark, data_dir).hits(10, norm="l2")
+    return _analysed(spark, data_dir, lambda graph: graph.hits(10, norm="l2"))
 
 
 def hits_top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best hubs: ``rank, id, hub``."""
-    scores = _graph(spark, data_dir).hits(10).where(F.col("hub").isNotNull())
+    scores = _analysed(spark, data_dir, lambda graph: graph.hits(10)).where(F.col("hub").isNotNull())
     return ranked(scores, 5, "hub")
 
 
 def hits_top_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best authorities: ``rank, id, authority``."""
-    scores = _graph(spark, data_dir).hits(10).where(F.col("authority").isNotNull())
+    scores = _analysed(spark, data_dir, lambda graph: graph.hits(10)).where(F.col("authority").isNotNull())
     return ranked(scores, 5, "authority")
 
 
@@ -164,7 +170,10 @@ def rank_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the missing updates run on from its last ranks.  With ``out_dir`` the
     per-page table is written there.
     """
-    graph = _graph(spark, data_dir)
+    return _analysed(spark, data_dir, lambda graph: _rank_report(spark, graph, out_dir))
+
+
+def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str | None) -> LinkReport:
     seen: dict[int, DataFrame] = {}
     conv, done = graph.pagerank_until(snapshots=seen)
     last = max(seen) if seen else 0

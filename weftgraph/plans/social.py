@@ -6,6 +6,7 @@ to distinct rows; ties to ids that are no member keep null attributes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +85,12 @@ def graph_neighbor_mean_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def members_older_than(
-    spark: SparkSession, members: DataFrame, min_age: int, view: str = "members"
+    spark: SparkSession, members: DataFrame, min_age: int, view: str | None = None
 ) -> DataFrame:
-    """Register ``members`` as temporary view ``view`` and select members
-    older than ``min_age`` with SQL; raw rows, repeats kept."""
+    """Register ``members`` as temporary view ``view`` (by default under a
+    name of its own) and select members older than ``min_age`` with SQL; raw
+    rows, repeats kept."""
+    view = view or f"members_{uuid.uuid4().hex}"
     members.createOrReplaceTempView(view)
     return spark.sql(MEMBERS_OLDER_THAN_SQL.format(view=view), args={"min_age": min_age})
 

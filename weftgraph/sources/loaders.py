@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +22,6 @@ class Loaded:
     rows: DataFrame
     rejected: DataFrame
 
-    def keep(self) -> "Loaded":
-        """Persist the loaded rows for reuse by several queries.
-
-        Memory first, spilling to disk; a lost block is recomputed from the
-        scan, so persisting never risks the result.
-        """
-        return Loaded(self.rows.persist(StorageLevel.MEMORY_AND_DISK), self.rejected)
-
-    def release(self) -> None:
-        self.rows.unpersist()
-
     def save(self, out_dir: str, name: str) -> "Loaded":
         """Write rows to ``out_dir/name`` and set-aside rows to
         ``out_dir/name_quarantine``; return both read back from there."""
