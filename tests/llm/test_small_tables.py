@@ -100,6 +100,7 @@ def test_mixing_meets_targets_and_reruns_agree(spark, docs):
     assert abs(sum({r.source: r.target for r in got}.values()) - 1.5 * sum(r["size"] for r in got)) < 1e-6
     whole = mixing.mixture(docs)
     assert whole.columns == docs.columns
+    assert max(r.copies for r in mixing.mixed_documents(docs).collect()) <= 2
     assert whole.count() == sum(r.copies for r in mixing.mixed_documents(docs).collect())
     assert mixing.mixture(docs.limit(0)).count() == 0
 

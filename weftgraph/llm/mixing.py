@@ -89,7 +89,7 @@ def _plan(sized: DataFrame, weights: Sequence[float], share: float, max_epochs:
     # The range in which each source's sample ends, and what earlier ranges give.
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("range"))
     summed = ranges.select("source", "range", (upto - F.col("size")).alias("before"), upto.alias("after"))
-    last = summed.alias("r").join(targets.alias("t"), same).where("before <= rest and rest < after")
+    last = summed.alias("r").join(targets.alias("t"), same).where("rest > 0 and before <= rest and rest < after")
     last = broadcast_if_small(kept(last.select("r.source", "range", "before", "rest"), "last-ranges"))
     ending = sized.alias("r").join(last.alias("t"), same & (F.col("r.range") == F.col("t.range")))
     by_key = Window.partitionBy("source").orderBy("key")
