@@ -15,11 +15,12 @@ def test_jobs_write_their_tables(spark, sf0001):
     assert sorted(os.listdir(f"{out}/evolution")) == ["components", "edges", "ids", "summary"]
     sim = topics.similarity_report(spark, sf0001, out_dir=f"{out}/similarity")
     assert sim.report("summary").count() == 3
-    assert "similarity_matrix" in os.listdir(f"{out}/similarity")
+    assert set(os.listdir(f"{out}/similarity")) == {"similarity_matrix", *sim.report_names}
     rank = links.rank_report(spark, sf0001, out_dir=f"{out}/links")
     assert rank.converged_updates >= 1
     assert rank.reports["top_hubs"].count() == 5
-    assert os.listdir(f"{out}/links") == ["page_ranks"]
+    assert set(os.listdir(f"{out}/links")) == {"page_ranks", *rank.reports}
+    assert spark.read.parquet(f"{out}/links/page_ranks").count() == links.graph_vertex_count(spark, sf0001).first()[0]
     soc = social.social_report(spark, sf0001, out_dir=f"{out}/social")
     assert soc.reports["ilsabet_ties"].first()["n"] == social.graph_incident_count(spark, sf0001).first()["n"]
     roll = viewcounts.rollup(spark, sf0001, out_dir=f"{out}/views")

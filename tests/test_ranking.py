@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weftgraph.operators.propagate import EdgeSpread
 from weftgraph.plans import links as plans
-from weftgraph.operators.ranking import LinkGraph, adjacency, score_delta, vertex_count
+from weftgraph.operators.ranking import LinkGraph, adjacency, rank_correlation, score_delta, vertex_count
 from weftgraph.plans.links import ranked
 from weftgraph.sources.loaders import load_links
 
@@ -180,3 +180,20 @@ def test_a_changed_table_is_ranked_anew_and_nothing_stays_cached(spark):
     assert set(ranks([("x", "y"), ("y", "x")], folder)) == {"x", "y"}
     plans.hits_scores(spark, folder)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_rank_correlation_shares_positions_of_equal_scores(spark):
+    def scores(*values):
+        return spark.createDataFrame(list(zip("abcd", values)), "id string, score double")
+
+    def correlation(first, second):
+        return tuple(rank_correlation(first, second).first())
+
+    up = scores(1.0, 2.0, 3.0, 4.0)
+    assert correlation(up, scores(5.0, 6.0, 7.0, 9.0)) == (4, 1.0)
+    assert correlation(up, scores(4.0, 3.0, 2.0, 1.0)) == (4, -1.0)
+    # Positions 0, 1, 2, 3 against 0, 1.5, 1.5, 3: 4.5 / sqrt(5 * 4.5).
+    pages, value = correlation(up, scores(1.0, 2.0, 2.0, 3.0))
+    assert pages == 4 and abs(value - 0.9486832980505138) < 1e-12
+    assert correlation(up, scores(1.0, 1.0, 1.0, 1.0)) == (4, None)
+    assert correlation(up, scores()) == (0, None)

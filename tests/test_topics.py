@@ -160,3 +160,13 @@ def test_summary_splits_repeated_values(spark):
     df = spark.createDataFrame([(1.0,)] * 50 + [(2.0,)] * 30 + [(3.0,)] * 20, "v double")
     exact = describe_exact(df, ["v"]).first()
     assert (exact.q1, exact.median, exact.q3) == (1.0, 1.0, 2.0)
+
+
+def test_a_hot_term_is_dealt_to_blocks_of_bounded_size(spark):
+    cells = spark.range(400).select(F.lit("w").alias("term"), "id")
+    others = cells.select(F.col("term").alias("term2"), F.col("id").alias("id2"))
+    left, right = similarity.term_blocks(cells, others, "term", "term2", split_rows=40)
+    for side, own, other in ((left, "_a_part", "_in_b_part"), (right, "_b_part", "_in_a_part")):
+        sizes = [r["count"] for r in side.groupBy(own, other).count().collect()]
+        assert len(sizes) == 100 and max(sizes) < 80
+    assert similarity.salted_term_join(cells, others, "term", "term2", split_rows=40).distinct().count() == 400 * 400

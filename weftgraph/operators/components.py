@@ -38,7 +38,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     # is re-attached to m(u).
     # Repeated edges are left in: the small-star step that always follows
     # removes them with its own final distinct.
-    mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    # Rebalancing the minima makes the join shuffle both sides, which lets
+    # adaptive execution split the edges of a large star's centre.
+    mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")).hint("rebalance")
     return e.join(mins, e["lo"] == mins["u"], "left").select(
         F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo")
     )

@@ -33,10 +33,14 @@ class PropertyGraph:
         Columns: the edge columns, then ``src_<attr>`` and ``dst_<attr>``.
         """
         attrs = self.attributes()
-        src = self.vertices.select(
+        # Vertices resolved by an aggregation are already placed by id, and
+        # adaptive execution splits a hot endpoint only between two plain
+        # shuffles; rebalancing them makes the join shuffle both sides.
+        vertices = self.vertices.hint("rebalance")
+        src = vertices.select(
             F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs]
         )
-        dst = self.vertices.select(
+        dst = vertices.select(
             F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs]
         )
         edge_cols = self.edges.columns

@@ -27,6 +27,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftgraph.functions.numeric import order_key, safe_divide
+from weftgraph.operators.ordering import dense_number
 from weftgraph.operators.propagate import DEFAULT_SHARD_ROWS, EdgeSpread
 from weftgraph.session import cut_lineage, cut_lineage_observed
 
@@ -274,3 +276,27 @@ def score_delta(a: DataFrame, b: DataFrame) -> DataFrame:
         .join(b.select("id", F.col("score").alias("_b")), "id")
         .select("id", F.abs(F.col("_a") - F.col("_b")).alias("delta"))
     )
+
+
+def rank_correlation(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``pages, correlation``: Spearman's coefficient of two ``id, score`` tables.
+
+    Only ids in both count.  Scores are ordered after rounding to 9 places,
+    and equal ones share the mean of their positions.  The coefficient is null
+    if a side has fewer than two different scores.  Pages are folded into one
+    row per pair of scores first, so a score that many pages share costs no
+    more than another.
+    """
+    both = cut_lineage(
+        first.select("id", order_key("score").alias("a")).join(second.select("id", order_key("score").alias("b")), "id")
+    )
+    pages = both.count()
+    folded = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        numbered = dense_number(both.select(side, "id"), [side, "id"], "position")
+        # Positions relative to their mean, which keeps the sums small.
+        places = numbered.groupBy(side).agg((F.avg("position") - (pages - 1) / 2).alias(f"{side}_place"))
+        folded = folded.join(places.hint("rebalance"), side)
+    n, x, y = F.col("n"), F.col("a_place"), F.col("b_place")
+    spread = F.sqrt(F.sum(n * x * x) * F.sum(n * y * y))
+    return folded.agg(F.lit(pages).cast("bigint").alias("pages"), safe_divide(F.sum(n * x * y), spread).alias("correlation"))

@@ -16,13 +16,13 @@ once over cells instead of raw rows: repeated rows no longer multiply the
 join, and every measure comes out of the same join.  The pair aggregation
 runs with map-side partial aggregation.
 
-A term held by very many topics would put all of its pairs in one task.
-Such hot terms (more than ``split_rows`` cells) are salted: the left cells
-of a hot term are spread over ``ceil(cells / split_rows)`` buckets and the
-right cells are copied to every bucket, so each task builds at most
-``split_rows`` times the term's cells in pairs.  The hot-term list has at
-most ``cells / split_rows`` rows; adaptive execution broadcasts it once its
-measured size is under the broadcast threshold and shuffles it otherwise.
+A term held by very many topics would put all of its pairs in one task, and
+their number is the square of its cells.  The cells of such a hot term (more
+than ``split_rows``) are cut into parts on both sides, and every two parts
+meet in a block of their own, so a block makes about ``split_rows`` squared
+pairs whatever the term.  The hot-term list has at most ``cells /
+split_rows`` rows; adaptive execution broadcasts it once its measured size
+is under the broadcast threshold and shuffles it otherwise.
 
 Pairs that share no term produce no row: the full topic-by-topic product is
 never built.
@@ -30,9 +30,9 @@ never built.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.functions.numeric import safe_divide
@@ -46,8 +46,11 @@ MEASURES = ("cosine", "cosine_full", "bhattacharyya", "kl")
 
 _CELL_SUMS = ("n", "w", "w2", "rw", "wlnw", "lnw", "zeros")
 
-# Cells of one term beyond which the term's pairs are split across tasks.
-DEFAULT_SPLIT_ROWS = 100_000
+# Cells of one term on each side of a block: a block makes about 9 million pairs.
+DEFAULT_SPLIT_ROWS = 3_000
+
+# An extra join condition over the two sides of a term join.
+Condition = Callable[[DataFrame, DataFrame], Column]
 
 
 def counted_rows(topic_terms: DataFrame) -> DataFrame:
@@ -108,47 +111,70 @@ def salted_term_join(
     right: DataFrame,
     left_term: str,
     right_term: str,
-    condition=None,
+    condition: Condition | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    spread_by: Sequence[str] | None = None,
+    spread_by: tuple[Sequence[str], Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on equal terms, hot terms salted.
+    """Inner join of ``left`` and ``right`` on equal terms, hot terms in blocks.
+
+    ``condition`` is an extra join condition over both sides.  The result is
+    the plain join's, row for row; see :func:`term_blocks` for the rest.
+    """
+    a, b = term_blocks(left, right, left_term, right_term, split_rows, spread_by)
+    cond = (
+        (a[left_term] == b[right_term])
+        & (a["_a_part"] == b["_in_a_part"])
+        & (a["_in_b_part"] == b["_b_part"])
+    )
+    if condition is not None:
+        cond = cond & condition(a, b)
+    return a.join(b, cond).drop("_a_part", "_in_b_part", "_b_part", "_in_a_part")
+
 
-    ``condition`` is an extra join condition over both sides.  A term with
-    more than ``split_rows`` rows on the left is spread over several
-    buckets by a hash of the ``spread_by`` columns (default: the whole left
-    row); its right rows are copied to each bucket.  The result is the
-    plain join's, row for row.
+def term_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    left_term: str,
+    right_term: str,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    spread_by: tuple[Sequence[str], Sequence[str]] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on terms, with the rows of hot terms dealt to blocks.
+
+    A term with more than ``split_rows`` rows on the left is cut into parts of
+    about that size on both sides, by a hash of the ``spread_by`` columns
+    (default: the whole row).  Each part is copied once per part of the other
+    side, so every two parts meet in exactly one block: left ``_a_part,
+    _in_b_part`` equal to right ``_in_a_part, _b_part``.
     """
-    spread = [left[c] for c in (spread_by or left.columns)]
-    hot = (
+    parts = (
         left.groupBy(F.col(left_term).alias("_term"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > split_rows)
         .select("_term", F.ceil(F.col("_n") / F.lit(split_rows)).cast("int").alias("_k"))
     )
-    hot_l = hot.withColumnRenamed("_term", "_lt").withColumnRenamed("_k", "_lk")
-    hot_r = hot.withColumnRenamed("_term", "_rt").withColumnRenamed("_k", "_rk")
-    salted_left = left.join(hot_l, left[left_term] == hot_l["_lt"], "left").select(
-        *[left[c] for c in left.columns],
-        F.pmod(F.xxhash64(*spread), F.coalesce("_lk", F.lit(1)))
-        .cast("int")
-        .alias("_salt_l"),
-    )
-    salted_right = right.join(hot_r, right[right_term] == hot_r["_rt"], "left").select(
-        *[right[c] for c in right.columns],
-        F.explode(F.sequence(F.lit(0), F.coalesce("_rk", F.lit(1)) - 1)).alias("_salt_r"),
-    )
-    cond = (salted_left[left_term] == salted_right[right_term]) & (
-        salted_left["_salt_l"] == salted_right["_salt_r"]
+
+    def dealt(side: DataFrame, term: str, spread: Sequence[str], own: str, other: str) -> DataFrame:
+        hot = parts.select(F.col("_term").alias("_hot"), F.col("_k").alias("_parts"))
+        k = F.coalesce("_parts", F.lit(1))
+        return side.join(hot, side[term] == hot["_hot"], "left").select(
+            *[side[c] for c in side.columns],
+            F.pmod(F.xxhash64(*[side[c] for c in spread]), k).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), k - 1)).alias(other),
+        )
+
+    by_left, by_right = spread_by or (left.columns, right.columns)
+    return (
+        dealt(left, left_term, by_left, "_a_part", "_in_b_part"),
+        dealt(right, right_term, by_right, "_b_part", "_in_a_part"),
     )
-    if condition is not None:
-        cond = cond & condition(salted_left, salted_right)
-    return salted_left.join(salted_right, cond).drop("_salt_l", "_salt_r")
 
 
 def pair_sums(
-    topic_terms: DataFrame, period_gap: int | None = None, split_rows: int = DEFAULT_SPLIT_ROWS
+    topic_terms: DataFrame,
+    period_gap: int | None = None,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    condition: Condition | None = None,
 ) -> DataFrame:
     """Per ordered topic pair sharing a term, the sums behind every measure.
 
@@ -160,13 +186,12 @@ def pair_sums(
     with_year = period_gap is not None
     a = _side(cells, "a", with_year)
     b = _side(cells, "b", with_year)
-    condition = None
     if with_year:
         def condition(left, right):
             return right["b_year"] == left["a_year"] + F.lit(period_gap)
     c = F.col
     return (
-        salted_term_join(a, b, "a_term", "b_term", condition, split_rows, ["topic_id", "period"])
+        salted_term_join(a, b, "a_term", "b_term", condition, split_rows, (PAIR[:2], PAIR[2:]))
         .groupBy(*PAIR)
         .agg(
             F.sum(c("a_w") * c("b_w")).alias("dot"),
@@ -184,6 +209,7 @@ def similarity_matrix(
     measures: Sequence[str] = MEASURES,
     period_gap: int | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    condition: Condition | None = None,
 ) -> DataFrame:
     """Similarity of every ordered topic pair that shares a term.
 
@@ -200,11 +226,14 @@ def similarity_matrix(
     Any zero denominator gives null.  With ``period_gap``, B must lie exactly
     that many years after A (periods of exactly four digits only), and the
     year is part of the join key, so only those pairs are ever built.
+    Otherwise ``condition`` may narrow the pairs in the same way: it takes
+    both sides of the join, with the columns ``topic_id, period`` on the first
+    and ``topic_id2, period2`` on the second.
     """
     unknown = set(measures) - set(MEASURES)
     if unknown:
         raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
-    pairs = pair_sums(topic_terms, period_gap, split_rows)
+    pairs = pair_sums(topic_terms, period_gap, split_rows, condition)
     c = F.col
     if {"cosine_full", "bhattacharyya"} & set(measures):
         totals = topic_totals(topic_terms)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weftgraph.operators import triples
 from weftgraph.plans import links as _links_sql
 from weftgraph.operators.ranking import analysed
-from weftgraph.session import cut_lineage
+from weftgraph.session import cut_lineage, written
 from weftgraph.sources.loaders import load_facts as _load_facts
 from weftgraph.sources.tables import read_table
 
@@ -35,9 +35,9 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "facts")
 
 
-def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statements with all three terms, duplicates kept."""
-    return _load_facts(statements(spark, data_dir)).rows
+def load_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statements with all three terms, duplicates kept, written for reuse beside the short rows."""
+    return _load_facts(statements(spark, data_dir)).save(out_dir, "statements").rows
 
 
 def triples_subject_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +90,14 @@ class TripleReport:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
+def query_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> TripleReport:
     """Load the statements once, count them, answer the four fixed queries.
 
     One scan keeps the statements that can match some pattern of the four
     queries, and only those are written to the checkpoint folder, where the
     queries share them; the count covers every row.  The answers come back
-    as one table tagged by query.
+    as one table tagged by query; the count is written as a table to
+    ``out_dir`` or a fresh folder.
     """
     facts = statements(spark, data_dir)
     patterns = [p for _, pats, _ in REPORT_QUERIES for p in pats]
@@ -108,7 +109,8 @@ def query_report(spark: SparkSession, data_dir: str) -> TripleReport:
         b = F.col(cols[1]) if cols[1] else F.lit(None).cast("string")
         part = res.select(F.lit(name).alias("query"), a.alias("a"), b.alias("b"))
         answers = part if answers is None else answers.unionByName(part)
-    return TripleReport(answers, {"count": facts.agg(F.count(F.lit(1)).alias("n"))})
+    count = written(facts.agg(F.count(F.lit(1)).alias("n")), out_dir, "statement_count")
+    return TripleReport(answers, {"count": count})
 
 
 def triple_query_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from weftgraph.functions.numeric import order_key
 from weftgraph.operators import ranking
 from weftgraph.operators.ordering import top_k
 from weftgraph.operators.ranking import LinkGraph
-from weftgraph.session import scratch_path
+from weftgraph.session import scratch_path, written
 from weftgraph.sources.loaders import load_links as _load_links
 from weftgraph.sources.tables import read_table
 
@@ -34,9 +34,9 @@ def _analysed(spark: SparkSession, data_dir: str, use: Callable[[LinkGraph], T])
     return ranking.analysed(link_table(spark, data_dir), use)
 
 
-def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct directed links; lines with an empty end are set aside."""
-    return link_table(spark, data_dir)
+def load_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct directed links, written for reuse; lines with an empty end are set aside."""
+    return _load_links(read_table(spark, data_dir, "links")).save(out_dir, "links").rows
 
 
 def graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +81,14 @@ def pagerank_top_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(scores, 10, [F.col("id").desc()], rank_col=None).select("id", "score")
 
 
-def pagerank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absolute change of rank between 4 and 9 updates, on pages in both."""
+def _four_and_nine(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
+    four = graph.pagerank(4)
+    return four, graph.pagerank(5, initial=four)
 
-    def both(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
-        four = graph.pagerank(4)
-        return four, graph.pagerank(5, initial=four)
 
-    return ranking.score_delta(*_analysed(spark, data_dir, both))
+def pagerank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute change of rank between 4 and 9 updates, on pages in both."""
+    return ranking.score_delta(*_analysed(spark, data_dir, _four_and_nine))
 
 
 def _with_updates(ranks: DataFrame, updates: int) -> DataFrame:
@@ -101,6 +101,17 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_updates(ranks, done)
 
 
+def pagerank_converged_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best pages once the total rank has settled, with the update count."""
+    ranks, done = _analysed(spark, data_dir, lambda graph: graph.pagerank_until(criterion="total"))
+    return ranked(ranks, 5).withColumn("updates", F.lit(done).cast("int"))
+
+
+def link_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the order of pages is after 4 and after 9 updates."""
+    return ranking.rank_correlation(*_analysed(spark, data_dir, _four_and_nine))
+
+
 def pagerank_l1_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank until the summed per-page change settles."""
     ranks, done = _analysed(spark, data_dir, lambda graph: graph.pagerank_until(criterion="l1"))
@@ -167,13 +178,14 @@ def rank_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     The converging run starts from the same ranks as the fixed runs, so its
     updates 4 and 9 are reused as pr4 and pr9; only if it stops earlier are
-    the missing updates run on from its last ranks.  With ``out_dir`` the
-    per-page table is written there.
+    the missing updates run on from its last ranks.  The per-page table and
+    the reports are written to ``out_dir`` or a fresh folder.
     """
+    out_dir = out_dir or scratch_path(spark, "link-report")
     return _analysed(spark, data_dir, lambda graph: _rank_report(spark, graph, out_dir))
 
 
-def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str | None) -> LinkReport:
+def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str) -> LinkReport:
     seen: dict[int, DataFrame] = {}
     conv, done = graph.pagerank_until(snapshots=seen)
     last = max(seen) if seen else 0
@@ -207,9 +219,8 @@ def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str | None) ->
         "top_authorities": ranked(hits.where(F.col("authority").isNotNull()), 5, "authority"),
         "converged_updates": spark.range(1).select(F.lit(done).cast("int").alias("updates")),
     }
-    if out_dir is not None:
-        table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/page_ranks")
-    return LinkReport(table, reports, done)
+    reports = {name: written(df, out_dir, name) for name, df in reports.items()}
+    return LinkReport(written(table, out_dir, "page_ranks"), reports, done)
 
 
 def link_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,3 +362,17 @@ conv AS ({PAGERANK_TOTAL_CONVERGED_SQL}),
 hits AS ({HITS_SQRT_SQL})
 SELECT pr.id, pr4, pr9, abs(pr4 - pr9) AS delta, conv.score AS pr_conv, hub, authority
 FROM pr LEFT JOIN conv ON conv.id = pr.id LEFT JOIN hits ON hits.id = pr.id"""
+
+PAGERANK_CONVERGED_TOP5_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY round(score, 9) DESC, id) AS INTEGER) AS rank,
+       id, score, updates
+FROM ({PAGERANK_TOTAL_CONVERGED_SQL}) AS t ORDER BY rank LIMIT 5"""
+
+RANK_ORDER_CORRELATION_SQL = f"""WITH shared AS (
+  SELECT round(four.score, 9) AS a, round(nine.score, 9) AS b
+  FROM ({PAGERANK_4_SQL}) AS four JOIN ({PAGERANK_9_SQL}) AS nine ON four.id = nine.id),
+placed AS (
+  SELECT rank() OVER (ORDER BY a) + (count(*) OVER (PARTITION BY a) - 1) / 2.0 AS x,
+         rank() OVER (ORDER BY b) + (count(*) OVER (PARTITION BY b) - 1) / 2.0 AS y
+  FROM shared)
+SELECT count(*) AS pages, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM placed"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.operators.property_graph import PropertyGraph
+from weftgraph.session import scratch_path, written
 from weftgraph.sources.loaders import load_members as _load_members
 from weftgraph.sources.loaders import load_ties as _load_ties
 from weftgraph.sources.tables import read_table
@@ -36,14 +37,16 @@ def graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
     return PropertyGraph(vertices, edges)
 
 
-def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vertex per member id."""
-    return _load_members(members_table(spark, data_dir)).rows
+def load_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One vertex per member id; ids that had conflicting rows are written beside them."""
+    return _load_members(members_table(spark, data_dir)).save(out_dir, "members").rows
 
 
-def load_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ties with the number of ends that are members."""
-    return _load_ties(read_table(spark, data_dir, "ties"), members_table(spark, data_dir)).rows
+def load_ties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct ties with the number of ends that are members; those with an
+    unknown end are also written on their own."""
+    loaded = _load_ties(read_table(spark, data_dir, "ties"), members_table(spark, data_dir))
+    return loaded.save(out_dir, "ties").rows
 
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +111,21 @@ class SocialReport:
 
 def social_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> SocialReport:
     """Build the member graph, look up Ilsabets and their friend ties, and
-    compute every member's mean neighbour age (the main table)."""
+    compute every member's mean neighbour age (the main table).
+
+    The table and the reports are written to ``out_dir`` or a fresh folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "social-report")
     g = graph(spark, data_dir)
     members = _load_members(members_table(spark, data_dir))
-    table = _mean_age(g, exact=False)
+    table = written(_mean_age(g, exact=False), out_dir, "mean_neighbor_age")
     reports = {
         "first_ilsabet": g.find_vertices(F.col("first_name") == NAME, 1),
         "ilsabet_ties": g.incident_count("first_name", NAME),
         "ilsabet_friends": g.neighbors("first_name", NAME, "first_name", F.col("kind") == KIND),
         "conflicting_members": members.rejected,
     }
-    if out_dir is not None:
-        table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/mean_neighbor_age")
-    return SocialReport(table, reports)
+    return SocialReport(table, {name: written(df, out_dir, name) for name, df in reports.items()})
 
 
 def social_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftgraph.functions.numeric import order_key
 from weftgraph.operators import evolution, similarity, summary
 from weftgraph.operators.ordering import top_k_per_group
-from weftgraph.operators.similarity import PAIR, TOPIC
-from weftgraph.session import cut_lineage
+from weftgraph.operators.similarity import PAIR, TOPIC, Condition
+from weftgraph.session import cut_lineage, scratch_path, written
 from weftgraph.sources.loaders import load_papers as _load_papers
 from weftgraph.sources.loaders import load_topic_terms as _load_topic_terms
 from weftgraph.sources.tables import read_table
@@ -36,25 +37,19 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_topic_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Topic-term rows with a weight; rows without one are set aside.
 
-    With ``out_dir`` both are written as tables and the written rows are
-    returned.
+    Both are written as tables to ``out_dir`` or a fresh folder, and the
+    written rows are returned.
     """
-    loaded = _load_topic_terms(_terms(spark, data_dir))
-    if out_dir is not None:
-        loaded = loaded.save(out_dir, "topic_terms")
-    return loaded.rows
+    return _load_topic_terms(_terms(spark, data_dir)).save(out_dir, "topic_terms").rows
 
 
 def load_papers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The paper catalogue, one row per paper id, values unchanged.
 
-    With ``out_dir`` the catalogue is written as a table and returned from
-    there.
+    The catalogue is written as a table to ``out_dir`` or a fresh folder and
+    returned from there.
     """
-    loaded = _load_papers(read_table(spark, data_dir, "papers"))
-    if out_dir is not None:
-        loaded = loaded.save(out_dir, "papers")
-    return loaded.rows
+    return _load_papers(read_table(spark, data_dir, "papers")).save(out_dir, "papers").rows
 
 
 def papers_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +105,17 @@ def topic_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
         [F.col("weight").desc(), F.col("term_id").asc()],
         salt_by="term_id",
     )
-    words = read_table(spark, data_dir, "vocab").groupBy(F.col("id").alias("term_id")).agg(
-        F.min("term").alias("term")
-    )
-    return top.join(words, "term_id", "left").select(
+    return top.join(_words(spark, data_dir), "term_id", "left").select(
         "topic_id", "period", "rank", "term_id", "weight", "term"
     )
 
 
+def _words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``term_id, term``: one word per vocabulary id, the smallest."""
+    vocab = read_table(spark, data_dir, "vocab")
+    return vocab.groupBy(F.col("id").alias("term_id")).agg(F.min("term").alias("term"))
+
+
 # ------------------------------------------------------------------ matrices
 
 
@@ -172,11 +170,19 @@ def topic_similar_pairs(
 def topic_same_id_or_period(
     spark: SparkSession, data_dir: str, threshold: float = SIMILAR_THRESHOLD
 ) -> DataFrame:
-    """Similar pairs that share the topic number or the year text."""
-    similar = _similar(topic_bhattacharyya(spark, data_dir), threshold)
-    return similar.where(
-        (F.col("topic_id") == F.col("topic_id2")) | (F.col("period") == F.col("period2"))
-    )
+    """Similar pairs that share the topic number or the year text.
+
+    What they share is part of the join key, so other pairs are never built.
+    """
+    terms = _terms(spark, data_dir)
+
+    def similar(condition: Condition) -> DataFrame:
+        matrix = similarity.similarity_matrix(terms, ["bhattacharyya"], condition=condition)
+        return _similar(matrix.withColumnRenamed("bhattacharyya", "similarity"), threshold)
+
+    same_year = similar(lambda a, b: a["period"] == b["period2"])
+    same_number = similar(lambda a, b: (a["topic_id"] == b["topic_id2"]) & (a["period"] != b["period2"]))
+    return same_year.unionByName(same_number)
 
 
 def topic_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +271,19 @@ def topic_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.family_summary(ev.edges, ev.labels, ev.ids)
 
 
+def topic_family_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest words of each topic family across its years, to name it."""
+    terms = _terms(spark, data_dir)
+    ev = evolve(terms)
+    members = ev.ids.join(ev.labels, "id").select(*TOPIC, "component")
+    per_term = similarity.counted_rows(terms).join(members, TOPIC).groupBy("component", "term_id").agg(
+        F.sum("weight").alias("weight")
+    )
+    heaviest = [order_key("weight").desc(), F.col("term_id").asc()]
+    top = top_k_per_group(per_term, ["component"], k, heaviest, salt_by="term_id")
+    return top.join(_words(spark, data_dir), "term_id", "left").select("component", "rank", "term_id", "weight", "term")
+
+
 # ------------------------------------------------------------------ whole jobs
 
 
@@ -287,11 +306,6 @@ class JobResult:
         return list(self.builders)
 
 
-def _write(df: DataFrame, out_dir: str | None, name: str) -> None:
-    if out_dir is not None:
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-
-
 def similarity_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> JobResult:
@@ -299,18 +313,16 @@ def similarity_report(
 
     Reports: labelled topic terms, mean cosine, pairs with Bhattacharyya at
     least 0.9, those sharing topic number or year, and the matrix summary.
-    With ``out_dir`` the matrix and the reports are written as tables.
+    The matrix and the reports are written as tables to ``out_dir`` or a
+    fresh folder.
     """
+    out_dir = out_dir or scratch_path(spark, "topic-similarity")
     loaded = _load_topic_terms(_terms(spark, data_dir))
     terms = loaded.rows
     vocab = read_table(spark, data_dir, "vocab")
     papers = _load_papers(read_table(spark, data_dir, "papers")).rows
     matrix = similarity.similarity_matrix(terms, ["cosine", "bhattacharyya"])
-    if out_dir is not None:
-        _write(matrix, out_dir, "similarity_matrix")
-        matrix = spark.read.parquet(f"{out_dir.rstrip('/')}/similarity_matrix")
-    else:
-        matrix = cut_lineage(matrix)
+    matrix = written(matrix, out_dir, "similarity_matrix")
     bh = matrix.select(*PAIR, F.col("bhattacharyya").alias("similarity"))
     similar = _similar(bh, SIMILAR_THRESHOLD)
     builders: dict[str, Callable[[], DataFrame]] = {
@@ -327,9 +339,8 @@ def similarity_report(
         "quarantine": lambda: loaded.rejected,
     }
     result = JobResult(matrix.select(*PAIR, "cosine", "bhattacharyya"), builders)
-    if out_dir is not None:
-        for name in ("similar_pairs", "same_id_or_period", "summary"):
-            _write(result.report(name), out_dir, name)
+    for name in result.report_names:
+        written(result.report(name), out_dir, name)
     return result
 
 
@@ -343,9 +354,10 @@ def evolution_report(
 ) -> JobResult:
     """Per topic: dense id, best next-year successor and family label.
 
-    Reports the similarity matrix summary; with ``out_dir`` writes the ids,
-    the successor edges and the family labels as tables.
+    Reports the similarity matrix summary; writes it, the ids, the successor
+    edges and the family labels as tables to ``out_dir`` or a fresh folder.
     """
+    out_dir = out_dir or scratch_path(spark, "topic-evolution")
     terms = _load_topic_terms(_terms(spark, data_dir)).rows
     ev = evolve(_terms(spark, data_dir))
     succ = ev.edges.select(
@@ -368,9 +380,8 @@ def evolution_report(
         "components": lambda: ev.labels,
     }
     result = JobResult(table, builders)
-    if out_dir is not None:
-        for name in ("ids", "edges", "components", "summary"):
-            _write(result.report(name), out_dir, name)
+    for name in ("ids", "edges", "components", "summary"):
+        written(result.report(name), out_dir, name)
     return result
 
 
@@ -506,3 +517,11 @@ FROM fam LEFT JOIN fe USING (component)"""
 EVOLUTION_REPORT_SQL = f"""WITH RECURSIVE {_EVOLUTION}
 SELECT ids.topic_id, ids.period, ids.id, edges.dst AS successor_id, edges.similarity, labels.component
 FROM ids LEFT JOIN edges ON edges.src = ids.id LEFT JOIN labels ON labels.id = ids.id"""
+FAMILY_TOP_TERMS_SQL = f"""WITH RECURSIVE {_EVOLUTION},
+w AS (SELECT component, term_id, sum(weight) AS weight
+      FROM topic_terms JOIN ids USING (topic_id, period) JOIN labels USING (id)
+      WHERE weight IS NOT NULL GROUP BY component, term_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY component ORDER BY round(weight, 9) DESC, term_id) AS rank FROM w),
+words AS (SELECT id, min(term) AS term FROM vocab GROUP BY id)
+SELECT component, CAST(rank AS INTEGER) AS rank, term_id, weight, words.term
+FROM r LEFT JOIN words ON words.id = r.term_id WHERE rank <= 10"""

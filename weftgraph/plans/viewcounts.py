@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.operators import rollups
+from weftgraph.session import scratch_path, written
 from weftgraph.sources.loaders import load_hit_lines as _load_hit_lines
 from weftgraph.sources.tables import read_table
 
@@ -28,13 +29,10 @@ def hit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_hit_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed records of all valid view-count lines, repeats included.
 
-    With ``out_dir`` the records and the set-aside lines (with their reason)
-    are written as tables and the written records are returned.
+    The records and the set-aside lines (with their reason) are written as
+    tables to ``out_dir`` or a fresh folder; the written records are returned.
     """
-    loaded = _load_hit_lines(read_table(spark, data_dir, "hit_lines"))
-    if out_dir is not None:
-        loaded = loaded.save(out_dir, "hit_records")
-    return loaded.rows
+    return _load_hit_lines(read_table(spark, data_dir, "hit_lines")).save(out_dir, "hit_records").rows
 
 
 def field_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +69,21 @@ class RollupResult:
 def rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> RollupResult:
     """Totals per code and per prefix in one table (``level, key, total, lines``).
 
-    The prefix totals are summed from the code totals, so the lines are
-    parsed and scanned once.  With ``out_dir`` both totals and the
-    quarantined lines are written as tables.
+    The prefix totals are summed from the written code totals.  Both totals
+    and the quarantined lines are written as tables to ``out_dir`` or a fresh
+    folder.
     """
+    out_dir = out_dir or scratch_path(spark, "view-counts")
     loaded = _load_hit_lines(read_table(spark, data_dir, "hit_lines"))
-    by_code = rollups.sum_by_key(loaded.rows, "code", "hits")
+    by_code = written(rollups.sum_by_key(loaded.rows, "code", "hits"), out_dir, "by_code")
     by_prefix = by_code.groupBy(F.substring_index("code", ".", 1).alias("key")).agg(
         F.sum("total").alias("total"), F.sum("lines").alias("lines")
     )
+    by_prefix = written(by_prefix, out_dir, "by_prefix")
     table = by_code.select(
         F.lit("code").alias("level"), F.col("code").alias("key"), "total", "lines"
     ).unionByName(by_prefix.select(F.lit("prefix").alias("level"), "key", "total", "lines"))
-    reports = {"by_code": by_code, "by_prefix": by_prefix, "quarantine": loaded.rejected}
-    if out_dir is not None:
-        base = out_dir.rstrip("/")
-        for name, df in reports.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
+    reports = {"by_code": by_code, "by_prefix": by_prefix, "quarantine": written(loaded.rejected, out_dir, "quarantine")}
     return RollupResult(table, reports)
 
 

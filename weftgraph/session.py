@@ -39,6 +39,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """Write ``df`` to ``folder/name``, which may not exist yet, and read it back.
+
+    Without ``folder`` the table goes to a fresh one under the checkpoint root.
+    """
+    path = f"{(folder or scratch_path(df.sparkSession, name)).rstrip('/')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it.
 

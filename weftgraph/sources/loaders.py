@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.functions.text import delimited_fields, field_or_null, is_int32_text
+from weftgraph.session import scratch_path, written
 
 
 @dataclass(frozen=True)
@@ -22,17 +23,15 @@ class Loaded:
     rows: DataFrame
     rejected: DataFrame
 
-    def save(self, out_dir: str, name: str) -> "Loaded":
+    def save(self, out_dir: str | None, name: str) -> "Loaded":
         """Write rows to ``out_dir/name`` and set-aside rows to
-        ``out_dir/name_quarantine``; return both read back from there."""
-        spark = self.rows.sparkSession
-        base = out_dir.rstrip("/")
-        self.rows.write.mode("overwrite").parquet(f"{base}/{name}")
-        self.rejected.write.mode("overwrite").parquet(f"{base}/{name}_quarantine")
-        return Loaded(
-            spark.read.schema(self.rows.schema).parquet(f"{base}/{name}"),
-            spark.read.schema(self.rejected.schema).parquet(f"{base}/{name}_quarantine"),
-        )
+        ``out_dir/name_quarantine``; return both read back from there.
+
+        Neither may exist yet.  Without ``out_dir`` they go to a fresh folder
+        under the session's checkpoint folder.
+        """
+        base = out_dir or scratch_path(self.rows.sparkSession, name)
+        return Loaded(written(self.rows, base, name), written(self.rejected, base, f"{name}_quarantine"))
 
 
 # ---------------------------------------------------------------- view counts
