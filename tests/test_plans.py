@@ -4,8 +4,11 @@ and edges that stay where they are laid out between PageRank steps."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from weftgraph.operators.components import _large_star
 from weftgraph.operators.ordering import dense_number
+from weftgraph.operators.property_graph import PropertyGraph
 from weftgraph.plans import knowledge, links, social, topics, viewcounts
 
 QUERIES = [
@@ -55,3 +58,34 @@ def test_dense_number_is_gapless_and_ordered(spark):
     numbered = dense_number(df, ["k"], "n").collect()
     assert sorted(r.n for r in numbered) == list(range(5000))
     assert all(r.n == r.k for r in numbered)
+
+
+@pytest.fixture
+def small_skew_limits(spark):
+    """Settings under which a few kilobytes count as a skewed partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_edges_of_a_hot_vertex_are_split_over_tasks(spark, small_skew_limits):
+    # The hashes keep the shuffled rows from compressing to almost nothing.
+    edges = spark.range(40_000, numPartitions=8).selectExpr(
+        "id % 997 + 10 AS src", "if(id % 2 = 0, 7, id % 991) AS dst", "xxhash64(id) AS note"
+    )
+    vertices = spark.range(2000).groupBy("id").agg(F.max(F.col("id") % 90).alias("age"))
+    stars = edges.selectExpr("src + 1000 AS hi", "dst AS lo").unionByName(spark.range(1, 900).selectExpr("id AS hi", "id - 1 AS lo"))
+    for joined in (PropertyGraph(vertices, edges).triplets(), _large_star(stars)):
+        joined.collect()
+        assert "skew=true" in plan_text(joined)
