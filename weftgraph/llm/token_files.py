@@ -50,17 +50,27 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+class SpacesMeet(Exception):
+    """A piece is empty or has white space at an end, so a single space is not all that parts it from the next."""
+
+
 class PieceIds(dict):
     """Ids, as bytes, of text pieces that the tokenizer encodes independently."""
 
     def __init__(self, tokenizer, prefix: str = "", inner: PieceIds | None = None) -> None:
         self.tokenizer, self.prefix, self.inner = tokenizer, prefix, self if inner is None else inner
         self.letters = byte_letters()
+        self.model, self.shown_prefix = tokenizer.model, prefix.translate(self.letters)
 
     def part(self, text: str) -> bytes:
-        """The ids of letters or marks alone, possibly after a space."""
-        tokens = self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-        return array("I", [token.id for token in tokens]).tobytes()
+        """The ids of letters or marks alone, after the prefix."""
+        if not (text.isascii() and text.isprintable()):
+            text = text.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(self.shown_prefix + text)]).tobytes()
+
+    def whole(self, piece: str) -> bytes:
+        """The ids of any piece, from the tokenizer itself."""
+        return np.array(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if _PLAIN.fullmatch(piece):
@@ -68,11 +78,13 @@ class PieceIds(dict):
             if rest:
                 found = self[first] + b"".join(map(self.inner.__getitem__, rest))
             else:
-                found = self.part(self.prefix + piece)
+                found = self.part(piece)
         elif piece == "\n" and not self.prefix:
             found = self.part(piece)
+        elif not piece or piece[0].isspace() or piece[-1].isspace():
+            raise SpacesMeet
         else:
-            found = np.array(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids, "<u4").tobytes()
+            found = self.whole(piece)
         if len(piece) < 40:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
@@ -100,8 +112,15 @@ def encoder(tokenizer_json: str):
     def encode(text: str) -> bytes:
         if not text:
             return b""
-        pieces = _SINGLE_SPACE.split(text)
-        return first[pieces[0]] + b"".join(map(later.__getitem__, pieces[1:]))
+        try:
+            start, *rest = text.split(" ")
+            return first[start] + b"".join(map(later.__getitem__, rest))
+        except SpacesMeet:
+            start, *rest = _SINGLE_SPACE.split(text)
+            if not rest:
+                return first.whole(start)
+            *rest, end = rest  # white space can only be left at the two ends
+            return first.whole(start) + b"".join(map(later.__getitem__, rest)) + later.whole(end)
 
     return encode
 
