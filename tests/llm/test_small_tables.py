@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +162,49 @@ def test_licences_are_matched_and_inherited(spark):
     assert licenses.file_licenses(files.limit(0)).count() == 0
 
 
+def test_standard_notices_in_files_are_recognised(spark):
+    """Notices as they stand in files: wrapped, behind comment signs, with a holder, and next to code."""
+    gpl = """# frobnicate - turns input into output
+# Copyright (C) 2019  A. Writer
+#
+# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU General Public License
+# as published by the Free Software Foundation; either version 2
+# of the License, or (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+import sys
+"""
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\nint main() { return 0; }\n"
+    apache = "// Copyright 2020 The Authors\n//\n// Licensed under the Apache License, Version 2.0 (the \"License\");\n// you may not use this file except in compliance with the License.\n// You may obtain a copy of the License at\n//\n//     https://www.apache.org/licenses/LICENSE-2.0\n\npackage main\n"
+    bsd = """Copyright 2011 Some Company. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+   * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+   * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY SOME COMPANY "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED. IN NO EVENT SHALL SOME COMPANY BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES HOWEVER CAUSED.
+"""
+    permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the 'Software'), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    essay = " ".join(["The people who came to the town in that year were free to use any of the houses, and the public had a copy of every work."] * 40)
+    rows = [
+        ("gpl/a.py", gpl, "GPL-2.0-or-later"), ("mpl/a.c", mpl, "MPL-2.0"), ("apache/a.go", apache, "Apache-2.0"), ("bsd/LICENSE", bsd, "BSD-2-Clause"), ("bsd/src/a.c", "int a;", "BSD-2-Clause"),
+        ("mit/a.js", permission, "MIT"), ("title/LICENSE", "The MIT License (MIT)\n\nCopyright (c) 2001 A. Writer\n", "MIT"), ("title/a.js", "let a", "MIT"),
+        ("tag/a.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}", "MIT OR Apache-2.0"), ("tag/b.c", "/* SPDX-License-Identifier: MIT */", "MIT"),
+        ("none/a.txt", f"{essay}\nNo license was needed. {essay}", None),
+    ]
+    rows += [(f"full/{name}/COPYING", Path(licenses.__file__).with_name("license_texts").joinpath(f"{name}.txt").read_text(), name) for name in ("GPL-3.0-only", "LGPL-2.1-only", "Apache-2.0", "ISC")]
+    files = spark.createDataFrame([(k, path, text) for k, (path, text, _) in enumerate(rows)], "doc_id long, path string, text string")
+    got = {r.path: r.license for r in licenses.file_licenses(files).collect()}
+    assert got == {path: license for path, _, license in rows}
+
+
 def test_line_rules_count_and_clean(docs, spark):
     page = "Home | About | News | Contact\nA real sentence that says enough to stay, with some more words in it.\nAll rights reserved.\nA real sentence that says enough to stay, with some more words in it."
     assert line_rules.cleaned(page)[0] == page.split("\n")[1]
