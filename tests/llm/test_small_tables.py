@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 from pathlib import Path
@@ -89,6 +90,23 @@ def test_benchmark_passages_with_changed_words_are_found(spark, docs):
     assert decontamination.clean_documents(rows, benchmark.limit(0)).count() == rows.count()
 
 
+def test_passages_are_found_wherever_up_to_three_words_differ(spark):
+    items = {n: words(100 + n, n) for n in range(12, 21)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for changed in (c for k in range(4) for c in itertools.combinations(range(n), k)):
+            # Every other passage fills its text, the rest stand between other words.
+            around = ["before", "after"] if len(rows) % 2 else ["", ""]
+            expected.add((len(rows), n))
+            rows.append((len(rows), " ".join([around[0], *("CHANGED" if i in changed else w for i, w in enumerate(item)), around[1]])))
+        for cut in (item[:9], item[-9:]):
+            expected.add((len(rows), n))
+            rows.append((len(rows), " ".join(cut)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_mixing_meets_targets_and_reruns_agree(spark, docs):
     rows = [(k, " ".join(["word"] * (5 + k % 11)), "abc"[k % 7 % 3], "x") for k in range(3000)]
     table = spark.createDataFrame(rows, DOCS).unionByName(docs.limit(0))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from weftgraph.llm.storage import broadcast_if_small, kept
 
-#: Masks of equal length; words under a 0 are ignored.
-MASKS = ("1110010011", "1011100101")
+#: Masks of equal length; words under a 0 are ignored.  Wherever up to 3 of 12
+#: words in a row differ, or 2 of 10 or 11, one of the masks fits between them.
+MASKS = ("1110010100", "1001100101", "0101001110", "1000011011", "0110100011", "0011111000")
 
 
 def words_of(text: Column) -> Column:
@@ -75,13 +76,15 @@ def contaminated_texts(
     items = kept(items, "benchmark-items")
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where("text is not null")
     texts = texts.select(F.xxhash64("text").alias("text_key"), "text")
+    # A passage cut off by the start or end of a text counts the words beyond as changed.
+    beyond = F.array_repeat(F.lit(""), int((1 - agreement) * window))
 
     item_words = items.select(F.struct("item_id", "item_words").alias("item"), F.col("item_words").alias("words"))
     wanted = _placed_seeds(item_words, masks, "item", "item_at")
     wanted = kept(wanted.select("item.item_id", "item_at", "seed").distinct(), "benchmark-seeds")
-    found = _placed_seeds(texts.select("text_key", words_of(F.col("text")).alias("words")), masks, "text_key", "at")
+    found = _placed_seeds(texts.select("text_key", F.concat(beyond, words_of(F.col("text")), beyond).alias("words")), masks, "text_key", "at")
     hits = found.join(broadcast_if_small(wanted), "seed")
-    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    shift = (F.col("at") - F.size(beyond) - F.col("item_at")).alias("shift")
     aligned = kept(hits.select("text_key", "item_id", shift).distinct(), "benchmark-hits")
 
     length = F.least(F.size("item_words"), F.lit(window))
