@@ -77,6 +77,16 @@ def test_signatures_estimate_the_probability_jaccard():
     assert abs((signed[0] == signed[1]).mean() - exact) < 0.03
 
 
+def test_texts_that_repeat_a_line_more_or_less_often_share_a_band():
+    missed = 0
+    for seed in range(40):
+        line, rest = " ".join(words(2 * seed, 10)), " ".join(words(2 * seed + 1, 204))
+        pair = pa.array([" ".join([rest] + [line] * times) for times in (50, 2)])
+        often, seldom = near_duplicates.band_keys(pair, 5, 24, 5).to_pylist()
+        missed += not set(often) & set(seldom)
+    assert missed == 0
+
+
 def test_benchmark_passages_with_changed_words_are_found(spark, docs):
     item, other = words(7, 40), words(8, 30)
     changed = [f"{w}x" if i % 7 == 3 else w for i, w in enumerate(item)]

@@ -4,7 +4,9 @@ Every shingle of a text draws Poisson arrivals at the rate of its count in the
 text; each arrival falls into one of the signature's registers, which keep the
 shingle that came first.  An arrival later than every register can change
 nothing, so a shingle stops there.  Two registers agree with the probability
-Jaccard similarity of the weighted shingles (Ertl, "ProbMinHash", 2020).
+Jaccard similarity of the weighted shingles (Ertl, "ProbMinHash", 2020).  A text
+that repeats shingles has a second signature in which each counts once, so texts
+that differ in how often a line is repeated still meet.
 
 Signatures are cut into bands, and texts with an equal band are candidates.
 Equal texts are one node from the start.  In each bucket all nodes are compared
@@ -68,18 +70,30 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, tex
     return winner.reshape(texts, registers)
 
 
+def band_keys(texts: pa.Array, size: int, bands: int, rows: int) -> pa.ListArray:
+    """A key for each band of each text's signatures; equal keys of the two signatures are given once."""
+    shingles, counts, owner = weighted_shingles(texts, size)
+    repeating = np.unique(owner[counts > 1])
+    again = np.isin(owner, repeating)
+    once = signatures(shingles[again], np.ones(int(again.sum())), np.searchsorted(repeating, owner[again]), len(repeating), bands * rows)
+    signed = np.concatenate([signatures(shingles, counts, owner, len(texts), bands * rows), once]).reshape(-1, bands, rows)
+    key = np.broadcast_to(np.arange(bands, dtype=np.uint64), signed.shape[:2])
+    for k in range(rows):
+        key = mix(key * _STEP + signed[:, :, k])
+    text = np.repeat(np.concatenate([np.arange(len(texts)), repeating]), bands)
+    new = np.concatenate([np.ones(len(texts) * bands, bool), (key[len(texts) :] != key[repeating]).reshape(-1)])
+    key, text = key.reshape(-1)[new], text[new]
+    order = np.argsort(text, kind="stable")
+    ends = np.searchsorted(text[order], np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(key[order].view(np.int64)))
+
+
 def _bands(bands: int, rows: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(at, _TEXTS_AT_ONCE)
-                signed = signatures(*weighted_shingles(part["text"], size), part.num_rows, bands * rows)
-                signed = signed.reshape(part.num_rows, bands, rows)
-                key = np.broadcast_to(np.arange(bands, dtype=np.uint64), signed.shape[:2])
-                for k in range(rows):
-                    key = mix(key * _STEP + signed[:, :, k])
-                ends = np.arange(0, (part.num_rows + 1) * bands, bands, dtype=np.int32)
-                keys = pa.ListArray.from_arrays(ends, pa.array(key.reshape(-1).view(np.int64)))
+                keys = band_keys(part["text"], size, bands, rows)
                 yield pa.RecordBatch.from_arrays([part["id"], part["node"], keys], ["id", "node", "bands"])
 
     return run
