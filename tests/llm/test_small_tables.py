@@ -117,6 +117,13 @@ def test_passages_are_found_wherever_up_to_three_words_differ(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "Name the largest moon of the planet Saturn."), (3, "Why?"), (4, "?")], "item_id long, text string")
+    texts = ["who wrote emma", "They asked: who wrote Emma, and why", "Name the largest moon of the planet Saturn", "name the largest moon of the planet Jupiter", "who wrote", "", None]
+    found = decontamination.contaminated_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == {(0, 1, 3), (1, 1, 3), (1, 3, 1), (2, 2, 8)}
+
+
 def test_mixing_meets_targets_and_reruns_agree(spark, docs):
     rows = [(k, " ".join(["word"] * (5 + k % 11)), "abc"[k % 7 % 3], "x") for k in range(3000)]
     table = spark.createDataFrame(rows, DOCS).unionByName(docs.limit(0))

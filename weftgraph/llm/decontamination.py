@@ -31,6 +31,10 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _blanks(n: int) -> Column:
+    return F.array_repeat(F.lit(""), n)
+
+
 def _placed_seeds(df: DataFrame, masks: Sequence[str], key: str, at: str) -> DataFrame:
     """``key, at, seed`` with a row for each window and mask; ``df`` has ``key, words``.
 
@@ -45,8 +49,8 @@ def _placed_seeds(df: DataFrame, masks: Sequence[str], key: str, at: str) -> Dat
         key, F.posexplode(zipped).alias(at, "w")
     )
     seeds = [
-        F.xxhash64(F.lit(number), *[F.col(f"w.w{k}") for k in cared if mask[k] == "1"])
-        for number, mask in enumerate(masks)
+        F.xxhash64(F.lit(int(mask, 2)), *[F.col(f"w.w{k}") for k in cared if mask[k] == "1"])
+        for mask in masks
     ]
     return placed.select(key, at, F.explode(F.array(*seeds)).alias("seed"))
 
@@ -67,27 +71,36 @@ def contaminated_texts(
     once.  An item is held if ``window`` of its words in a row (all of them, if
     it has fewer) line up with words of the text and at least ``agreement`` of
     these agree; ``matched`` is the number that agree in its best stretch.
-    Null, empty and very short texts hold nothing, nor are items found that
-    have fewer words than a mask.
+    An item with fewer words than a mask is held only word for word.  Null and
+    empty texts hold nothing, and items without words are in no text.
     """
     items = benchmark.select(
         F.col(item_column).alias("item_id"), F.filter(words_of(F.col(item_text_column)), lambda w: w != "").alias("item_words")
-    ).where(F.size("item_words") >= len(masks[0])).distinct()
+    ).where(F.size("item_words") > 0).distinct()
     items = kept(items, "benchmark-items")
+    span, count = len(masks[0]), F.size("item_words")
+    # At most one row per length below that of a mask.
+    short = {row.n: "1" * row.n + "0" * (span - row.n) for row in items.where(count < span).select(count.alias("n")).distinct().collect()}
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where("text is not null")
     texts = texts.select(F.xxhash64("text").alias("text_key"), "text")
     # A passage cut off by the start or end of a text counts the words beyond as changed.
-    beyond = F.array_repeat(F.lit(""), int((1 - agreement) * window))
+    before = int((1 - agreement) * window)
+    after = max([before, *(span - n for n in short)])
 
     item_words = items.select(F.struct("item_id", "item_words").alias("item"), F.col("item_words").alias("words"))
-    wanted = _placed_seeds(item_words, masks, "item", "item_at")
+    wanted = _placed_seeds(item_words.where(F.size("words") >= span), masks, "item", "item_at")
+    for n, mask in short.items():
+        filled = item_words.where(F.size("words") == n).withColumn("words", F.concat("words", _blanks(span - n)))
+        wanted = wanted.unionByName(_placed_seeds(filled, [mask], "item", "item_at"))
     wanted = kept(wanted.select("item.item_id", "item_at", "seed").distinct(), "benchmark-seeds")
-    found = _placed_seeds(texts.select("text_key", F.concat(beyond, words_of(F.col("text")), beyond).alias("words")), masks, "text_key", "at")
+    text_words = F.concat(_blanks(before), words_of(F.col("text")), _blanks(after)).alias("words")
+    found = _placed_seeds(texts.select("text_key", text_words), [*masks, *short.values()], "text_key", "at")
     hits = found.join(broadcast_if_small(wanted), "seed")
-    shift = (F.col("at") - F.size(beyond) - F.col("item_at")).alias("shift")
+    shift = (F.col("at") - before - F.col("item_at")).alias("shift")
     aligned = kept(hits.select("text_key", "item_id", shift).distinct(), "benchmark-hits")
 
-    length = F.least(F.size("item_words"), F.lit(window))
+    length = F.least(count, F.lit(window))
+    needed = F.when(count < span, length).otherwise(F.lit(agreement) * length)
 
     def agreeing(words: Column) -> Column:
         return F.transform("item_words", lambda w, j: F.when(F.get(words, j + F.col("shift")) == w, 1).otherwise(0))
@@ -101,8 +114,8 @@ def contaminated_texts(
     return (
         texts.join(broadcast_if_small(aligned), "text_key")
         .join(items, "item_id")
-        .select("text_key", "item_id", length.alias("length"), _once(_once(words_of(F.col("text")), agreeing), best).alias("matched"))
-        .where(F.col("matched") >= F.lit(agreement) * F.col("length"))
+        .select("text_key", "item_id", needed.alias("needed"), _once(_once(words_of(F.col("text")), agreeing), best).alias("matched"))
+        .where(F.col("matched") >= F.col("needed"))
         .groupBy("text_key", "item_id")
         .agg(F.max("matched").alias("matched"))
     )
