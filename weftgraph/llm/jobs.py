@@ -12,12 +12,14 @@ from weftgraph.llm.labelled import held_out
 from weftgraph.llm.line_rules import judged_documents
 from weftgraph.llm.mixing import mixed_documents
 from weftgraph.llm.near_duplicates import near_duplicate_groups
+from weftgraph.llm.piece_tokens import load_pieces, with_piece_ids, with_piece_text
 from weftgraph.llm.quality import train_quality, with_quality
+from weftgraph.llm.ranked_search import build_index, search
 from weftgraph.llm.token_files import read_token_files, write_token_files
 from weftgraph.llm.toxicity import toxicity_scores, train_toxicity
 from weftgraph.llm.warc import read_archives, write_archives
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Scores from which a text counts as toxic, and as good.
 TOXIC, GOOD = 0.5, 0.3
 
@@ -80,3 +82,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixed_documents(_read(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with SentencePiece and decode them again: counts and digests."""
+    model = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    encoded = with_piece_ids(_read(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return with_piece_text(encoded, model).select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by a ranked word search."""
+    return search(build_index(_read(spark, data_dir, "documents")), _read(spark, data_dir, "benchmark"))
