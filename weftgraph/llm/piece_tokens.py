@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftgraph.llm.distinct_words import distinct
+from weftgraph.llm.distinct_words import distinct, parts
 from weftgraph.llm.words import text_bytes
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-WINDOW_BYTES = 1 << 22
+WINDOW_BYTES = 1 << 21
 #: Symbols fit in this many bits: pieces, and after them all characters that are no piece.
 _BITS = 21
 
@@ -265,9 +265,12 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, text_column: str = "text"
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids, bounds = model.encode(texts)
-        packed = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))])
-        return packed.cast(pa.binary())
+        packed = [pa.array([], pa.binary())]
+        for part in parts(texts):
+            ids, bounds = model.encode(texts[part])
+            buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+            packed.append(pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers))
+        return pa.concat_arrays(packed)
 
     return docs.withColumn(ids_column, encoded(F.col(text_column).cast("string")))
 
@@ -277,7 +280,10 @@ def with_piece_text(docs: DataFrame, model: PieceModel, ids_column: str = "ids",
 
     @F.arrow_udf("string")
     def decoded(values: pa.Array) -> pa.Array:
-        data, bounds = text_bytes(values)
-        return model.decode(data.view("<u4").astype(np.int64), bounds // 4).cast(pa.string())
+        texts = [pa.array([], pa.string())]
+        for part in parts(values):
+            data, bounds = text_bytes(values[part])
+            texts.append(model.decode(data.view("<u4").astype(np.int64), bounds // 4).cast(pa.string()))
+        return pa.concat_arrays(texts)
 
     return docs.withColumn(text_column, decoded(F.col(ids_column)))
