@@ -93,7 +93,7 @@ class StratifiedIndex:
 
     A group has ``doc_ids``, its ``terms``, how many documents ``held`` each, and,
     term by term, ``tf`` and the ``document``'s place in ``doc_ids`` for each of these.
-    A very common ``m`` has many groups.
+    Every task that built the index has groups of its own, so an ``m`` has several.
     """
 
     groups: DataFrame
@@ -112,8 +112,8 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     total = sized.agg(F.count("n").alias("documents"), F.sum("n").alias("terms")).first()
     documents, terms = total["documents"], total["terms"] or 1
     m = F.expr(f"100 - 50 + (50 * n * {documents}L) div {terms}L").alias("m")
-    # Ranges of m and a hash: an m that very many documents share is dealt to many tasks.
-    placed = sized.select("doc_id", "text", m).repartitionByRange("m", F.xxhash64("doc_id")).sortWithinPartitions("m")
+    # Every task groups the documents it reads: no text is shuffled, and a common m is no hot key.
+    placed = sized.select("doc_id", "text", m).sortWithinPartitions("m")
     schema = "m bigint, doc_ids array<bigint>, terms array<string>, held array<int>, tf array<int>, document array<int>"
     return StratifiedIndex(kept(placed.mapInArrow(_groups, schema), "search-index"), documents)
 
