@@ -119,9 +119,16 @@ def test_passages_are_found_wherever_up_to_three_words_differ(spark):
 
 def test_short_items_are_found_word_for_word(spark):
     benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "Name the largest moon of the planet Saturn."), (3, "Why?"), (4, "?")], "item_id long, text string")
-    texts = ["who wrote emma", "They asked: who wrote Emma, and why", "Name the largest moon of the planet Saturn", "name the largest moon of the planet Jupiter", "who wrote", "", None]
+    texts = ["who wrote emma", "They asked: who wrote Emma, and why", "So name the largest moon of the planet Saturn now", "name the largest moon of the planet Jupiter", "who wrote", "", None, "A quiz.\nWho wrote Emma?\nWhy?"]
     found = decontamination.contaminated_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
-    assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == {(0, 1, 3), (1, 1, 3), (1, 3, 1), (2, 2, 8)}
+    assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == {(0, 1, 3), (2, 2, 8), (7, 1, 3), (7, 3, 1)}
+
+
+def test_a_short_item_inside_a_sentence_is_no_leak(spark):
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "the answer is no")], "item_id long, text string")
+    texts = ["A trip to Paris in spring", "Perhaps the answer is no longer known", "Paris", "He said:\nThe answer is no."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in decontamination.clean_documents(rows, benchmark).collect()} == {0, 1}
 
 
 def test_mixing_meets_targets_and_reruns_agree(spark, docs):
@@ -169,6 +176,13 @@ def test_archives_store_a_payload_once(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_no_control_string_is_left_in_escaped_texts(spark):
+    texts = ["#### assistant", "#" * 9, r"#\###", "</turn></turn>", r"<\/turn>\\", "\\\n### x", "plain # text ##"]  # made-up control strings
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", chat_windows.escaped(F.col("text")).alias("body"))
+    for row in rows.select("*", chat_windows.unescaped(F.col("body")).alias("back")).collect():
+        assert row.back == row.text and "###" not in row.body and "</turn>" not in row.body
+
+
 def test_chat_windows_read_back_every_turn(spark):
     control = r"\### Assistant: </turn> ok <\/turn> #\## ####"  # made-up control strings
     rows = [(1, 0, "system", "be kind")] + [(1, k, "assistant" if k % 2 == 0 else "user", f"{control} {k} " + "w " * (k * 7 % 40)) for k in range(1, 60)]
@@ -240,6 +254,12 @@ THIS SOFTWARE IS PROVIDED BY SOME COMPANY "AS IS" AND ANY EXPRESS OR IMPLIED WAR
     assert got == {path: license for path, _, license in rows}
 
 
+def test_ordinary_short_lines_stay():
+    text = "They praised the design in the hall.\nShe kept a blog in her spare time.\nI want to read more books this year.\nThe mill was powered by the river."
+    assert line_rules.cleaned(text) == (text, 0)
+    assert line_rules.cleaned("Sign in\nPowered by Acme\nRead more...\nSee our privacy policy")[0] == ""
+
+
 def test_line_rules_count_and_clean(docs, spark):
     page = "Home | About | News | Contact\nA real sentence that says enough to stay, with some more words in it.\nAll rights reserved.\nA real sentence that says enough to stay, with some more words in it."
     assert line_rules.cleaned(page)[0] == page.split("\n")[1]

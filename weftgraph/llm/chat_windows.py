@@ -2,7 +2,7 @@ r"""Chat formatting into windows of a token budget, with a loss mask.
 
 A turn is written as ``### role``, a line break, its text and ``</turn>``.
 Control strings inside texts are broken by a backslash, and backslashes are
-doubled, so the format can be undone exactly.
+doubled, so taking one backslash off each pair or sign undoes it exactly.
 
 Prefix sums of the turns' token counts divide a conversation into stripes; the
 turns of a stripe make a window, and a turn that crosses from one stripe to the
@@ -24,12 +24,12 @@ TURN_TOKENS = 4
 
 def escaped(text: Column) -> Column:
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.replace(F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>")), F.lit("###"), F.lit("#\\##"))
+    text = F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>"))
+    return F.regexp_replace(text, "#(?=##)", r"#\\")  # in longer runs of # too
 
 
 def unescaped(text: Column) -> Column:
-    text = F.replace(F.replace(text, F.lit("#\\##"), F.lit("###")), F.lit("<\\/turn>"), F.lit("</turn>"))
-    return F.replace(text, F.lit("\\\\"), F.lit("\\"))
+    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
 def token_count(text: Column) -> Column:

@@ -19,6 +19,8 @@ from weftgraph.llm.storage import broadcast_if_small, kept
 #: Masks of equal length; words under a 0 are ignored.  Wherever up to 3 of 12
 #: words in a row differ, or 2 of 10 or 11, one of the masks fits between them.
 MASKS = ("1110010100", "1001100101", "0101001110", "1000011011", "0110100011", "0011111000")
+#: Items of fewer words are ordinary phrases, which any text may hold.
+LEAST_INSIDE = 8
 
 
 def words_of(text: Column) -> Column:
@@ -71,8 +73,9 @@ def contaminated_texts(
     once.  An item is held if ``window`` of its words in a row (all of them, if
     it has fewer) line up with words of the text and at least ``agreement`` of
     these agree; ``matched`` is the number that agree in its best stretch.
-    An item with fewer words than a mask is held only word for word.  Null and
-    empty texts hold nothing, and items without words are in no text.
+    An item with fewer words than a mask is held only word for word, and one of
+    fewer than ``LEAST_INSIDE`` words only if it is a whole line or the whole text.
+    Null and empty texts hold nothing, and items without words are in no text.
     """
     items = benchmark.select(
         F.col(item_column).alias("item_id"), F.filter(words_of(F.col(item_text_column)), lambda w: w != "").alias("item_words")
@@ -80,7 +83,8 @@ def contaminated_texts(
     items = kept(items, "benchmark-items")
     span, count = len(masks[0]), F.size("item_words")
     # At most one row per length below that of a mask.
-    short = {row.n: "1" * row.n + "0" * (span - row.n) for row in items.where(count < span).select(count.alias("n")).distinct().collect()}
+    lengths = [row.n for row in items.where(count < span).select(count.alias("n")).distinct().collect()]
+    short = {n: "1" * n + "0" * (span - n) for n in lengths if n >= LEAST_INSIDE}
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where("text is not null")
     texts = texts.select(F.xxhash64("text").alias("text_key"), "text")
     # A passage cut off by the start or end of a text counts the words beyond as changed.
@@ -111,7 +115,7 @@ def contaminated_texts(
             F.transform(starts, lambda i: F.aggregate(F.slice(agree, i, length), F.lit(0), lambda total, one: total + one))
         )
 
-    return (
+    found = (
         texts.join(broadcast_if_small(aligned), "text_key")
         .join(items, "item_id")
         .select("text_key", "item_id", needed.alias("needed"), _once(_once(words_of(F.col("text")), agreeing), best).alias("matched"))
@@ -119,6 +123,12 @@ def contaminated_texts(
         .groupBy("text_key", "item_id")
         .agg(F.max("matched").alias("matched"))
     )
+    if min(lengths, default=LEAST_INSIDE) >= LEAST_INSIDE:
+        return found
+    lines = texts.select("text_key", F.explode(F.array_append(F.split("text", "\n"), F.col("text"))).alias("line"))
+    lines = lines.select("text_key", F.filter(words_of(F.col("line")), lambda w: w != "").alias("item_words"))
+    whole = lines.join(broadcast_if_small(items.where(count < LEAST_INSIDE)), "item_words")
+    return found.unionByName(whole.select("text_key", "item_id", count.alias("matched")).distinct())
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:

@@ -23,12 +23,13 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 #: Stock phrases of web pages; they only count in lines of at most BOILERPLATE_WORDS words.
 BOILERPLATE = re.compile(
-    r"all rights reserved|cookie (policy|settings|preferences)|accept (all )?cookies|privacy policy|terms (of use|of service|and conditions)"
-    r"|enable javascript|sign (in|up)|log ?in|subscribe (now|to our)|click here|read more|share (this|on)|back to top|skip to (main )?content"
-    r"|page not found|lorem ipsum|powered by|follow us|add to cart",
+    r"\b(all rights reserved|cookie (policy|settings|preferences)|accept (all )?cookies|privacy policy|terms (of use|of service|and conditions)"
+    r"|enable javascript|subscribe (now|to our)|skip to (main )?content|page not found|lorem ipsum)\b",
     re.IGNORECASE,
 )
-BOILERPLATE_WORDS = 12
+#: Labels of links and buttons, which also occur in sentences; they count in lines of at most LABEL_WORDS words.
+LABEL = re.compile(r"\b(sign (in|up)|log ?in|click here|read more|share (this|on)|back to top|powered by \w+|follow us|add to cart)\b", re.IGNORECASE)
+BOILERPLATE_WORDS, LABEL_WORDS = 12, 4
 _SEPARATORS = re.compile(r"(?:^|\s)(?:[|»›>•·]|::|/)(?=\s|$)")
 _STUCK = re.compile(r"\w[.,]?[#*$%&|<>]{2,}(?=\s|$)")
 _TEXTS_AT_ONCE = 1024
@@ -40,7 +41,7 @@ def fault(line: str) -> str | None:
     n = len(words)
     if n == 0:
         return None
-    if n <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
+    if n <= BOILERPLATE_WORDS and (BOILERPLATE.search(line) or n <= LABEL_WORDS and LABEL.search(line)):
         return "boilerplate"
     if n >= 3 and ("|" in line or ">" in line or "»" in line or "›" in line or "•" in line or "·" in line or "/ " in line or "::" in line):
         if 4 * len(_SEPARATORS.findall(line)) >= n:

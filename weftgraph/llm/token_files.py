@@ -30,8 +30,8 @@ _FOOTER = "<IBI"
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 #: Byte-level BPE never joins across a single space between two visible characters.
 _SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-#: Pieces whose ids a process remembers; beyond it the memory starts anew.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces whose ids each table of a task remembers (about 10 MB); beyond it the table starts anew.
+REMEMBERED_PIECES = 80_000
 #: Pieces of Latin letters, plain punctuation and single line breaks, which the
 #: tokenizer splits at exactly these borders.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r".,;:!?#*$%&|"
@@ -58,7 +58,7 @@ class PieceIds(dict):
     """Ids, as bytes, of text pieces that the tokenizer encodes independently."""
 
     def __init__(self, tokenizer, prefix: str = "", inner: PieceIds | None = None) -> None:
-        self.tokenizer, self.prefix, self.inner = tokenizer, prefix, self if inner is None else inner
+        self.tokenizer, self.prefix, self.inner = tokenizer, prefix, inner
         self.letters = byte_letters()
         self.model, self.shown_prefix = tokenizer.model, prefix.translate(self.letters)
 
@@ -76,7 +76,8 @@ class PieceIds(dict):
         if _PLAIN.fullmatch(piece):
             first, *rest = _PARTS.findall(piece)
             if rest:
-                found = self[first] + b"".join(map(self.inner.__getitem__, rest))
+                inner = self if self.inner is None else self.inner
+                found = self[first] + b"".join(map(inner.__getitem__, rest))
             else:
                 found = self.part(piece)
         elif piece == "\n" and not self.prefix:
@@ -92,22 +93,17 @@ class PieceIds(dict):
         return found
 
 
-_loaded: dict[str, tuple[PieceIds, PieceIds]] = {}
-
-
 def encoder(tokenizer_json: str):
     """A function from a text to its ids as bytes, equal to encoding the whole text.
 
     The tokenizer splits text before a single space, so that pieces are encoded
-    once and remembered for the life of the process.
+    once and remembered for the life of the function.
     """
-    if tokenizer_json not in _loaded:
-        from tokenizers import Tokenizer
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        inner = PieceIds(tokenizer)
-        _loaded[tokenizer_json] = inner, PieceIds(tokenizer, " ", inner)
-    first, later = _loaded[tokenizer_json]
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    first = PieceIds(tokenizer)
+    later = PieceIds(tokenizer, " ", first)
 
     def encode(text: str) -> bytes:
         if not text:

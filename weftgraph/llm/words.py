@@ -30,12 +30,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers_to(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n, base & _MASK, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers
+    if len(_powers[0]) >= n:
+        return _powers
+    made = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, base & _MASK, np.uint64)
+        steps[0] = 1
+        made.append(np.multiply.accumulate(steps))
+    if n <= PIECE_BYTES + 1:  # those of a longer piece are used once
+        _powers[:] = made
+    return made
 
 
 def _piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
