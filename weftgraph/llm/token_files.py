@@ -30,8 +30,8 @@ _FOOTER = "<IBI"
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 #: Byte-level BPE never joins across a single space between two visible characters.
 _SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-#: Pieces whose ids each table of a task remembers (about 10 MB); beyond it the table starts anew.
-REMEMBERED_PIECES = 80_000
+#: Pieces whose ids each table of a task remembers (about 50 MB); beyond it the table starts anew.
+REMEMBERED_PIECES = 400_000
 #: Pieces of Latin letters, plain punctuation and single line breaks, which the
 #: tokenizer splits at exactly these borders.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r".,;:!?#*$%&|"
