@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from weftgraph.llm.distinct_words import numbered_words, parts
 from weftgraph.llm.storage import broadcast_if_small, kept
-from weftgraph.llm.words import table, text_bytes
+from weftgraph.llm.words import table
 from weftgraph.operators.ordering import top_k_per_group
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-#: Terms are runs of ASCII letters and digits and of all other characters beyond ASCII.
+#: Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 TERM_BYTES = (table(_UPPER + _LOWER + _DIGITS) > 0) | (np.arange(256) > 127)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[list(_UPPER.encode())] = list(_LOWER.encode())
@@ -36,20 +37,7 @@ QUERIES_AT_ONCE = 1000
 
 def terms_of(text: Column) -> Column:
     """The terms of a text, only A-Z lower-cased."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
-
-
-def _term_count(texts: pa.Array) -> pa.Array:
-    counts = []
-    for part in parts(texts):
-        data, breaks = text_bytes(texts[part])
-        inside = TERM_BYTES[data]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        begins = breaks[breaks < len(data)]
-        first[begins] = inside[begins]
-        counts.append(np.diff(np.concatenate([[0], np.cumsum(first)])[breaks]))
-    return pa.array(np.concatenate(counts) if counts else np.zeros(0), pa.int64())
+    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(TERM), F.lit(0))
 
 
 def _lists(bounds: np.ndarray, values: pa.Array) -> pa.Array:
@@ -108,7 +96,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     are documents of their own.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    sized = rows.where("doc_id is not null").withColumn("n", F.arrow_udf(_term_count, "bigint")("text")).where("n > 0")
+    sized = rows.where("doc_id is not null").withColumn("n", F.regexp_count("text", F.lit(TERM)).cast("bigint")).where("n > 0")
     total = sized.agg(F.count("n").alias("documents"), F.sum("n").alias("terms")).first()
     documents, terms = total["documents"], total["terms"] or 1
     m = F.expr(f"100 - 50 + (50 * n * {documents}L) div {terms}L").alias("m")
