@@ -18,6 +18,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_lines_ending_at_line_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_lines`, but a carriage return is part of its line."""
+    return spark.read.text(path, lineSep="\n")
+
+
 def facts_from_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Split tab-separated statements into ``s, p, o``; later fields ignored.
 
