@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftgraph.llm.distinct_words import numbered_words, parts
+from weftgraph.llm.distinct_words import PART_BYTES, numbered_words, parts
 from weftgraph.llm.storage import broadcast_if_small, kept
-from weftgraph.llm.words import table
+from weftgraph.llm.words import table, text_bytes
 from weftgraph.operators.ordering import top_k_per_group
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -40,16 +40,48 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(TERM), F.lit(0))
 
 
+def _term_counts(texts: pa.Array) -> np.ndarray:
+    """The number of terms of each text."""
+    counts = [np.zeros(0, np.int64)]
+    for part in parts(texts):
+        data, breaks = text_bytes(texts[part])
+        inside = TERM_BYTES[data]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        begins = breaks[breaks < len(data)]
+        first[begins] = inside[begins]
+        counts.append(np.diff(np.searchsorted(np.flatnonzero(first), breaks)))
+    return np.concatenate(counts)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n = _term_counts(batch["text"])
+        yield pa.RecordBatch.from_pydict({"documents": [int((n > 0).sum())], "terms": [int(n.sum())]})
+
+
 def _lists(bounds: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index rows from documents in the order of ``m``."""
+def _in_order(batches: Iterator[pa.RecordBatch], documents: int, terms: int) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The documents with terms, in the order of ``m``, a few megabytes at a time."""
     for batch in batches:
-        for part in map(lambda s: batch.slice(s.start, s.stop - s.start), parts(batch["text"])):
+        n = _term_counts(batch["text"])
+        m = 100 - 50 + (50 * n * documents) // terms
+        order = np.argsort(m, kind="stable")
+        order = order[n[order] > 0]
+        sizes = pc.binary_length(batch["text"]).take(pa.array(order)).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes) // PART_BYTES
+        for rows in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+            if len(rows):
+                yield m[rows], batch.take(pa.array(rows))
+
+
+def _grouper(documents: int, terms: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for m, part in _in_order(batches, documents, terms):
             numbers, bounds, words = numbered_words(part["text"], TERM_BYTES, _FOLD)
-            m = part["m"].to_numpy()
             new = np.append(True, np.diff(m) != 0)
             group, first = np.cumsum(new) - 1, np.flatnonzero(new)
             document = np.repeat(np.arange(len(m)), np.diff(bounds))
@@ -74,6 +106,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["m", "doc_ids", "terms", "held", "tf", "document"],
             )
 
+    return run
+
 
 @dataclass(frozen=True)
 class StratifiedIndex:
@@ -96,14 +130,12 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     are documents of their own.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    sized = rows.where("doc_id is not null").withColumn("n", F.regexp_count("text", F.lit(TERM)).cast("bigint")).where("n > 0")
-    total = sized.agg(F.count("n").alias("documents"), F.sum("n").alias("terms")).first()
-    documents, terms = total["documents"], total["terms"] or 1
-    m = F.expr(f"100 - 50 + (50 * n * {documents}L) div {terms}L").alias("m")
+    rows = rows.where("doc_id is not null")
+    total = rows.mapInArrow(_sizes, "documents bigint, terms bigint").agg(F.sum("documents").alias("documents"), F.sum("terms").alias("terms")).first()
+    documents, terms = total["documents"] or 0, total["terms"] or 1
     # Every task groups the documents it reads: no text is shuffled, and a common m is no hot key.
-    placed = sized.select("doc_id", "text", m).sortWithinPartitions("m")
     schema = "m bigint, doc_ids array<bigint>, terms array<string>, held array<int>, tf array<int>, document array<int>"
-    return StratifiedIndex(kept(placed.mapInArrow(_groups, schema), "search-index"), documents)
+    return StratifiedIndex(kept(rows.mapInArrow(_grouper(documents, terms), schema), "search-index"), documents)
 
 
 @dataclass
