@@ -14,6 +14,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ _FOOTER = "<IBI"
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 #: Byte-level BPE never joins across a single space between two visible characters.
 _SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-#: Pieces whose ids each table of a task remembers (about 50 MB); beyond it the table starts anew.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a process remembers in each of two tables (about 35 MB); beyond it the table starts anew.
+REMEMBERED_PIECES = 300_000
 #: Pieces of Latin letters, plain punctuation and single line breaks, which the
 #: tokenizer splits at exactly these borders.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r".,;:!?#*$%&|"
@@ -93,11 +94,12 @@ class PieceIds(dict):
         return found
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_json: str):
     """A function from a text to its ids as bytes, equal to encoding the whole text.
 
     The tokenizer splits text before a single space, so that pieces are encoded
-    once and remembered for the life of the function.
+    once and remembered by the process.
     """
     from tokenizers import Tokenizer
 
