@@ -66,6 +66,40 @@ def test_a_chain_of_near_copies_in_large_buckets_is_one_group(spark, monkeypatch
     assert {r.group_id for r in near_duplicates.near_duplicate_groups(chain).collect()} == {0}
 
 
+def test_a_stranger_among_many_near_copies_costs_one_pass_over_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 10)
+    rows = [(1, f"n{k:03}".encode(), b"copies", 50) for k in range(200)] + [(1, b"x", b"x", 50)]
+    rows += [(2, f"m{k:03}".encode(), f"m{k:03}".encode(), 50) for k in range(25)] + [(3, b"y", b"y", 50), (3, b"z", b"z", 50)]
+    met = near_duplicates.meeting_blocks(spark.createDataFrame(rows, "band long, node binary, component binary, size int")).collect()
+    together = {}
+    for r in met:
+        together.setdefault((r.band, r.i, r.j), set()).add(bytes(r.node))
+    assert sum(r.band == 1 for r in met) == 200 + 20
+    assert set().union(*(t for (band, _, _), t in together.items() if band == 1 and b"x" in t)) == {r[1] for r in rows if r[0] == 1}
+    for band in (2, 3):
+        mine = [r[1] for r in rows if r[0] == band]
+        assert all(any({a, b} <= t for t in together.values()) for a, b in itertools.combinations(mine, 2))
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    chosen, texts = random.Random(11), []
+    for family in range(12):
+        base = words(300 + family, 90)
+        for _ in range(12):
+            copy = list(base)
+            for _ in range(chosen.choice((0, 1, 2, 3, 8))):
+                copy[chosen.randrange(len(copy))] = f"new{chosen.randrange(10**6)}"
+            texts.append(copy[chosen.choice((0, 0, 5, 30)) :])
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if k == high else k for k in label]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table).collect()} == dict(enumerate(label))
+
+
 def test_signatures_estimate_the_probability_jaccard():
     rng = np.random.default_rng(3)
     ids = rng.integers(1, 2**44, 300, dtype=np.uint64)

@@ -10,8 +10,8 @@ that differ in how often a line is repeated still meet.
 
 Signatures are cut into bands, and texts with an equal band are candidates.
 Equal texts are one node from the start.  In each bucket all nodes are compared
-with one of them; buckets whose nodes are still in different groups are then
-compared in whole, block by block.  A link is an exact Jaccard similarity of the
+with one of them; in buckets whose nodes are still in different groups, the
+groups are then compared with each other, block by block.  A link is an exact Jaccard similarity of the
 shingle sets of at least the threshold; groups are the connected components.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftgraph.llm.storage import broadcast_if_small, kept
@@ -173,23 +173,51 @@ def _connecting_links(threshold: float):
     return run
 
 
-def _links_in_blocks(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links that connect the similar nodes of each bucket of ``band, node``.
+def meeting_blocks(texts: DataFrame) -> DataFrame:
+    """``band, i, j, node``: the texts of each bucket in blocks, where blocks ``i`` and ``j`` are to be compared.
 
-    A large bucket is dealt into blocks, and every two blocks meet in one task,
-    so that no task holds more than two and no pair is written as a row.
+    ``texts`` has ``band, node, component, size``.  A component too large for a
+    block has blocks of its own, and these never meet, as its texts are linked
+    already.  All other texts of the bucket share blocks, and every two of these
+    meet.  So a few strangers among many near copies cost one pass over the copies.
     """
-    sized = buckets.join(sets.select("node", F.size("shingles").alias("size")), "node")
-    counts = sized.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    counts = broadcast_if_small(kept(counts.select("band", blocks.alias("blocks")), "bucket-blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("own"))
+    def blocks() -> Column:
+        return F.ceil(F.greatest(F.sum("n") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+
+    counts = kept(texts.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")), "bucket-components")
+    large = counts.groupBy("band", F.col("component").alias("team")).agg(blocks()).where("blocks > 1")
+    large = kept(large, "large-components")
+    # The team of all small components has no name.
+    small = counts.join(large.withColumnRenamed("team", "component"), ["band", "component"], "left_anti")
+    teams = large.unionByName(small.groupBy("band").agg(blocks()).withColumn("team", F.lit(None).cast("binary")))
+    in_band = Window.partitionBy("band")
+    last = F.sum("blocks").over(in_band.orderBy(F.col("team").asc_nulls_first()))
+    teams = teams.select("band", "team", "blocks", (last - F.col("blocks")).cast("int").alias("first"), F.sum("blocks").over(in_band).cast("int").alias("all"))
+    teams = broadcast_if_small(kept(teams, "bucket-blocks"))
+
+    named = large.select("band", F.col("team").alias("component"), F.col("team"))
+    dealt = texts.join(broadcast_if_small(named), ["band", "component"], "left").alias("t").join(
+        teams.alias("b"), (F.col("t.band") == F.col("b.band")) & F.col("t.team").eqNullSafe(F.col("b.team"))
+    )
+    own = F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = dealt.select("t.band", "node", own.alias("own"), "first", "blocks", "all", F.col("t.team").isNull().alias("mixed"))
+    others = F.when(F.col("all") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(
+            F.sequence(F.lit(0), F.col("all") - 1),
+            lambda k: (k != F.col("own")) & (F.col("mixed") | (k < F.col("first")) | (k >= F.col("first") + F.col("blocks"))),
+        )
     )
-    dealt = buckets.join(counts, "band").withColumn("own", own).select("band", "node", "own", F.explode(others).alias("other"))
-    meeting = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
-    found = meeting.join(sets, "node").groupBy("band", "i", "j").applyInArrow(_connecting_links(threshold), "a binary, b binary")
+    met = dealt.select("band", "node", "own", F.explode(others).alias("other"))
+    return met.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
+
+
+def _links_in_blocks(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect the similar nodes of each bucket of ``band, node, component``.
+
+    No task holds more than two blocks, and no pair is written as a row.
+    """
+    sized = kept(buckets.join(sets.select("node", F.size("shingles").alias("size")), "node"), "mixed-buckets")
+    found = meeting_blocks(sized).join(sets, "node").groupBy("band", "i", "j").applyInArrow(_connecting_links(threshold), "a binary, b binary")
     return cut_lineage(found.distinct())
 
 
@@ -218,8 +246,8 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, bands: int, r
     placed = shared.where("node != a").join(groups.withColumnRenamed("id", "node"), "node", "left")
     placed = cut_lineage(placed.select("band", "node", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    rest = placed.join(mixed.where("least != most").select("band"), "band", "left_semi").select("band", "node")
-    more = _links_in_blocks(kept(rest, "mixed-buckets"), sets, threshold)
+    rest = placed.join(mixed.where("least != most").select("band"), "band", "left_semi")
+    more = _links_in_blocks(rest, sets, threshold)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
 
