@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from weftgraph.operators.components import _large_star
+from weftgraph.operators.components import _large_star, _small_star
 from weftgraph.operators.ordering import dense_number
 from weftgraph.operators.property_graph import PropertyGraph
 from weftgraph.plans import knowledge, links, social, topics, viewcounts
@@ -86,6 +86,7 @@ def test_edges_of_a_hot_vertex_are_split_over_tasks(spark, small_skew_limits):
     )
     vertices = spark.range(2000).groupBy("id").agg(F.max(F.col("id") % 90).alias("age"))
     stars = edges.selectExpr("src + 1000 AS hi", "dst AS lo").unionByName(spark.range(1, 900).selectExpr("id AS hi", "id - 1 AS lo"))
-    for joined in (PropertyGraph(vertices, edges).triplets(), _large_star(stars)):
+    below = edges.selectExpr("if(dst = 7, 99999, dst + 50000) AS hi", "pmod(note, 50000) AS lo")
+    for joined in (PropertyGraph(vertices, edges).triplets(), _large_star(stars), _small_star(below)):
         joined.collect()
         assert "skew=true" in plan_text(joined)

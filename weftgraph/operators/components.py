@@ -48,8 +48,9 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     # For every u, its smaller neighbours and u itself are attached to the
-    # smallest of them.
-    mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    # smallest of them.  The minima are rebalanced as in the large star, for
+    # vertices with a large id and very many neighbours.
+    mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")).hint("rebalance")
     joined = e.join(mins, e["hi"] == mins["u"])
     to_min = joined.select(F.col("hi"), F.col("m").alias("lo"))
     others = joined.where(F.col("lo") != F.col("m")).select(
