@@ -49,6 +49,11 @@ def graph_reverse_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.adjacency(link_table(spark, data_dir), reverse=True)
 
 
+def graph_adjacency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-neighbours as one row each, with the page's out-degree; fits pages with any number of links."""
+    return ranking.adjacency_pairs(link_table(spark, data_dir))
+
+
 def graph_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct pages at either end of a link."""
     return ranking.vertex_count(link_table(spark, data_dir))
@@ -335,6 +340,10 @@ OUT_ADJACENCY_SQL = f"""WITH {_LINK_CTES}
 SELECT src AS id, list_sort(list(DISTINCT dst)) AS neighbors, CAST(count(DISTINCT dst) AS INTEGER) AS degree
 FROM lc GROUP BY src"""
 
+ADJACENCY_PAIRS_SQL = f"""WITH {_LINK_CTES},
+pairs AS (SELECT DISTINCT src AS id, dst AS neighbor FROM lc)
+SELECT id, neighbor, CAST(count(*) OVER (PARTITION BY id) AS INTEGER) AS degree FROM pairs"""
+
 IN_ADJACENCY_SQL = f"""WITH {_LINK_CTES}
 SELECT dst AS id, list_sort(list(DISTINCT src)) AS neighbors, CAST(count(DISTINCT src) AS INTEGER) AS degree
 FROM lc GROUP BY dst"""

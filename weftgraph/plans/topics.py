@@ -390,6 +390,23 @@ def topic_evolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution_report(spark, data_dir).table
 
 
+def patterns_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
+    """Which topics continue, merge, split, appear or end.
+
+    The table and a report that counts these topics per year are written to
+    ``out_dir`` or a fresh folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "topic-patterns")
+    table = written(evolution.evolution_patterns(_terms(spark, data_dir)), out_dir, "patterns")
+    by_year = written(evolution.patterns_by_year(table), out_dir, "by_year")
+    return JobResult(table, {"by_year": lambda: by_year})
+
+
+def topic_evolution_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: how many merge into it, how many it splits into, and the one that continues it."""
+    return patterns_report(spark, data_dir).table
+
+
 # ---------------------------------------------------------------- reference SQL
 # The same results in plain SQL over tables named topic_terms, vocab and
 # papers, computed over raw matched row pairs (no per-term folding).
@@ -490,6 +507,16 @@ WHERE rn = 1"""
 NEXT_YEAR_BHATTACHARYYA_SQL = f"WITH {_NEXT_YEAR}\nSELECT {_PAIR_COLS}, bh AS similarity FROM adj"
 SUCCESSOR_BHATTACHARYYA_SQL = _successor_sql("bhattacharyya")
 SUCCESSOR_COSINE_SQL = _successor_sql("cosine")
+EVOLUTION_PATTERNS_SQL = f"""WITH {_NEXT_YEAR},
+cand AS (SELECT *, round(bh, 9) AS r FROM adj WHERE bh IS NOT NULL),
+onward AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY topic_id, period ORDER BY r DESC, topic_id2) = 1),
+back AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY topic_id2, period2 ORDER BY r DESC, topic_id) = 1)
+SELECT t.topic_id, t.period,
+       (SELECT count(*) FROM onward o WHERE o.topic_id2 = t.topic_id AND o.period2 = t.period) AS merged_from,
+       (SELECT count(*) FROM back b WHERE b.topic_id = t.topic_id AND b.period = t.period) AS split_into,
+       (SELECT max(o.topic_id2) FROM onward o JOIN back b USING (topic_id, period, topic_id2, period2)
+        WHERE o.topic_id = t.topic_id AND o.period = t.period) AS continued_in
+FROM (SELECT DISTINCT topic_id, period FROM topic_terms WHERE regexp_full_match(period, '[0-9]{{4}}')) AS t"""
 DENSE_TOPIC_IDS_SQL = """SELECT topic_id, period, row_number() OVER (ORDER BY topic_id, period) - 1 AS id
 FROM (SELECT DISTINCT topic_id, period FROM topic_terms) AS t"""
 
