@@ -18,6 +18,7 @@ from weftgraph.functions.numeric import order_key
 from weftgraph.operators import ranking
 from weftgraph.operators.ordering import top_k
 from weftgraph.operators.ranking import LinkGraph
+from weftgraph.operators.strong_components import bow_tie
 from weftgraph.session import scratch_path, written
 from weftgraph.sources.loaders import load_links as _load_links
 from weftgraph.sources.tables import read_table
@@ -54,6 +55,21 @@ def graph_adjacency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.adjacency_pairs(link_table(spark, data_dir))
 
 
+def bow_tie_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each page's component and place around the core, and the number of pages in each part.
+
+    Both are written to ``out_dir`` or a fresh folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "link-bow-tie")
+    pages = written(bow_tie(link_table(spark, data_dir)), out_dir, "pages")
+    return pages, written(pages.groupBy("part").agg(F.count(F.lit(1)).alias("pages")), out_dir, "parts")
+
+
+def link_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph's shape: its strongly connected core, what leads into it, what it leads to, and the rest."""
+    return bow_tie_report(spark, data_dir)[0]
+
+
 def graph_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct pages at either end of a link."""
     return ranking.vertex_count(link_table(spark, data_dir))
