@@ -52,6 +52,18 @@ def test_every_shared_neighbor_counts_in_blocks_too(spark):
         assert {tuple(r) for r in neighborhoods.common_neighbors(table, split=split).collect()} == expected
 
 
+def test_shared_hubs_count_and_pairs_that_share_one_hub_alone_are_not_listed(spark):
+    pairs = made_up_pairs()
+    table = spark.createDataFrame(pairs, "a long, b long")
+    plain = {tuple(r) for r in neighborhoods.common_neighbors(table, hub=10_000).collect()}
+    for hub in (0, 2, 5):
+        assert {tuple(r) for r in neighborhoods.common_neighbors(table, hub=hub).collect()} == plain
+    star = spark.range(1, 3001).selectExpr("0L AS a", "id AS b")
+    found = neighborhoods.common_neighbors(star.unionByName(spark.createDataFrame([(1, 5000), (2, 5000)], "a long, b long")))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2), (0, 5000, 2)}
+    assert neighborhoods._hub_lists(neighborhoods.both_ways(star), 300).count() == 3000
+
+
 def test_circles_are_folded_and_long_chains_followed(spark):
     chain = [(f"c{k:03}", f"c{k + 1:03}") for k in range(200)]
     circle = [(f"r{k}", f"r{(k + 1) % 7}") for k in range(7)]

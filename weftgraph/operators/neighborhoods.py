@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.similarity import salted_term_join
-from weftgraph.session import cut_lineage
+from weftgraph.session import cut_lineage, written
 
 
 def neighbor_pairs(edges: DataFrame, vertices: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -52,16 +52,37 @@ def clustering(pairs: DataFrame) -> DataFrame:
     return degrees.join(counted, "id", "left").select("id", "neighbors", triangles.alias("triangles"), F.when(possible > 0, triangles / possible).alias("clustering"))
 
 
-def common_neighbors(pairs: DataFrame, least: int = 2, split: int = 2000) -> DataFrame:
+def _hub_lists(around: DataFrame, most: int) -> DataFrame:
+    """``id, hubs``: the sorted neighbours of each vertex that have more than ``most`` neighbours themselves."""
+    hubs = around.groupBy(F.col("id").alias("neighbor")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("neighbor")
+    return cut_lineage(around.join(hubs, "neighbor").groupBy("id").agg(F.array_sort(F.collect_list("neighbor")).alias("hubs")))
+
+
+def common_neighbors(pairs: DataFrame, least: int = 2, split: int = 2000, hub: int = 300) -> DataFrame:
     """``a, b, common`` for every two vertices that are no neighbours but share at least ``least``.
 
-    Every shared neighbour counts.  The neighbours of a hub are paired in blocks
-    of about ``split`` by ``split``, dealt to different tasks.
+    Every shared neighbour counts.  Most pairs around a hub, a vertex with more
+    than ``hub`` neighbours, share nothing else, so they are never listed: two
+    vertices meet over a shared neighbour that is no hub, or over the first two
+    hubs that they share, and their other shared hubs are counted there.  What many
+    vertices share is paired in blocks of about ``split`` by ``split``, dealt to
+    different tasks.
     """
+    if least < 2:
+        hub = 1 << 62  # sharing one hub is enough then
     pairs = cut_lineage(pairs)
     around = both_ways(pairs)
-    left = around.select(F.col("neighbor").alias("via"), F.col("id").alias("a"))
-    right = around.select(F.col("neighbor").alias("via2"), F.col("id").alias("b"))
+    lists = _hub_lists(around, hub)
+    few = around.groupBy(F.col("id").alias("neighbor")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= hub).select("neighbor")
+    over_others = around.join(few, "neighbor").join(lists, "id", "left").select(F.array("neighbor").alias("via"), "id", "hubs")
+    later = F.transform("hubs", lambda h, i: F.transform(F.slice("hubs", i + 2, F.size("hubs")), lambda g: F.array(h, g)))
+    over_hubs = lists.where(F.size("hubs") > 1).select(F.explode(F.flatten(later)).alias("via"), "id", "hubs")
+    meeting = written(over_others.unionByName(over_hubs), None, "meeting")
+    left = meeting.select("via", F.col("id").alias("a"), F.col("hubs").alias("a_hubs"))
+    right = meeting.select(F.col("via").alias("via2"), F.col("id").alias("b"), F.col("hubs").alias("b_hubs"))
     met = salted_term_join(left, right, "via", "via2", lambda x, y: x["a"] < y["b"], split, (["a"], ["b"]))
-    shared = met.groupBy("a", "b").agg(F.count("via").alias("common")).where(F.col("common") >= least)
+    met = met.select("a", "b", "via", F.coalesce(F.array_intersect("a_hubs", "b_hubs"), F.array().cast(lists.schema["hubs"].dataType)).alias("both"))
+    other = F.size("via") == 1
+    met = met.where(other | (F.slice("both", 1, 2) == F.col("via"))).select("a", "b", other.cast("long").alias("other"), F.size("both").alias("hubs"))
+    shared = met.groupBy("a", "b").agg((F.sum("other") + F.max("hubs")).alias("common")).where(F.col("common") >= least)
     return shared.join(pairs, ["a", "b"], "left_anti")
