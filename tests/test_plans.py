@@ -3,6 +3,8 @@ and edges that stay where they are laid out between PageRank steps."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def test_no_python_and_no_product(spark, sf0001, query):
         assert node not in text
 
 
+def test_matched_topics_move_as_one_number(spark, sf0001):
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(topics.topic_cosine(spark, sf0001)))
+    assert any(k.startswith("pair#") for k in keys)
+    assert not any("period2" in k for k in keys)
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     text = plan_text(knowledge.triples_subject_lookup(spark, sf0001))
     pushed = text.split("PushedFilters: [")[1].split("]")[0]

@@ -13,8 +13,12 @@ per shared term: for a term with rows a_1..a_n in A and b_1..b_m in B,
 So the rows are first folded into one *cell* per (topic, term) carrying the
 few per-term sums the measures need, and the self-join on ``term_id`` runs
 once over cells instead of raw rows: repeated rows no longer multiply the
-join, and every measure comes out of the same join.  The pair aggregation
-runs with map-side partial aggregation.
+join, and every measure comes out of the same join.
+
+The matched cells far outnumber everything else that moves between tasks, so
+they are kept narrow: topics are numbered, a pair is one whole number, and
+only the sums that the wanted measures need go with it.  Where no condition
+narrows the pairs, each is summed once and mirrored afterwards.
 
 A term held by very many topics would put all of its pairs in one task, and
 their number is the square of its cells.  The cells of such a hot term (more
@@ -37,6 +41,8 @@ from pyspark.sql import functions as F
 
 from weftgraph.functions.numeric import safe_divide
 from weftgraph.functions.time import four_digit_year
+from weftgraph.operators.ordering import dense_number
+from weftgraph.session import written
 
 TOPIC = ["topic_id", "period"]
 PAIR = ["topic_id", "period", "topic_id2", "period2"]
@@ -46,6 +52,17 @@ MEASURES = ("cosine", "cosine_full", "bhattacharyya", "kl")
 
 _CELL_SUMS = ("n", "w", "w2", "rw", "wlnw", "lnw", "zeros")
 
+# The sums of :func:`pair_sums` that each measure needs.
+_SUMS_OF = {
+    "cosine": ("dot", "sq_a", "sq_b"),
+    "cosine_full": ("dot",),
+    "bhattacharyya": ("root_dot",),
+    "kl": ("kl_sum", "kl_back", "zero_pairs"),
+}
+
+# Topic numbers stay below this, so two of them fit in one whole number.
+_NUMBERS = 1 << 31
+
 # Cells of one term on each side of a block: a block makes about 9 million pairs.
 DEFAULT_SPLIT_ROWS = 3_000
 
@@ -92,11 +109,17 @@ def topic_totals(topic_terms: DataFrame) -> DataFrame:
     )
 
 
+def numbered_topics(topic_terms: DataFrame) -> DataFrame:
+    """``no, topic_id, period, total, total2``: topics with a counted row, numbered from 0."""
+    return written(dense_number(topic_totals(topic_terms), TOPIC, "no"), None, "topics")
+
+
 def _side(cells: DataFrame, side: str, with_year: bool) -> DataFrame:
     suffix = "" if side == "a" else "2"
     cols = [
         F.col("topic_id").alias("topic_id" + suffix),
         F.col("period").alias("period" + suffix),
+        F.col("no").alias(f"{side}_no"),
         F.col("term_id").alias(f"{side}_term"),
     ]
     cols += [F.col(c).alias(f"{side}_{c}") for c in _CELL_SUMS]
@@ -172,36 +195,55 @@ def term_blocks(
 
 def pair_sums(
     topic_terms: DataFrame,
+    topics: DataFrame,
+    measures: Sequence[str] = MEASURES,
     period_gap: int | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     condition: Condition | None = None,
 ) -> DataFrame:
-    """Per ordered topic pair sharing a term, the sums behind every measure.
+    """``a_no, b_no`` of every ordered topic pair sharing a term, and the sums behind ``measures``.
 
     ``dot`` = sum(ab), ``sq_a`` = sum(a^2) and ``sq_b`` = sum(b^2) over
     matched row pairs, ``root_dot`` = sum(sqrt(a) sqrt(b)), ``kl_sum`` =
     sum(a ln a - a ln b), ``zero_pairs`` = matched pairs with a zero weight.
+    ``topics`` comes from :func:`numbered_topics`.
     """
-    cells = topic_cells(topic_terms)
+    numbers = topics.select("no", *[F.col(k).alias("_" + k) for k in TOPIC])
+    same = F.col("topic_id").eqNullSafe(F.col("_topic_id")) & F.col("period").eqNullSafe(F.col("_period"))
+    cells = topic_cells(topic_terms).join(numbers, same).select("no", *TOPIC, "term_id", *_CELL_SUMS)
+    cells = written(cells, None, "topic-cells")
     with_year = period_gap is not None
     a = _side(cells, "a", with_year)
     b = _side(cells, "b", with_year)
+    mirrored = not with_year and condition is None
     if with_year:
         def condition(left, right):
             return right["b_year"] == left["a_year"] + F.lit(period_gap)
+    elif mirrored:
+        def condition(left, right):
+            return left["a_no"] <= right["b_no"]
     c = F.col
-    return (
-        salted_term_join(a, b, "a_term", "b_term", condition, split_rows, (PAIR[:2], PAIR[2:]))
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(c("a_w") * c("b_w")).alias("dot"),
-            F.sum(c("a_w2") * c("b_n")).alias("sq_a"),
-            F.sum(c("a_n") * c("b_w2")).alias("sq_b"),
-            F.sum(c("a_rw") * c("b_rw")).alias("root_dot"),
-            F.sum(c("a_wlnw") * c("b_n") - c("a_w") * c("b_lnw")).alias("kl_sum"),
-            F.sum(c("a_zeros") * c("b_n") + c("a_n") * c("b_zeros")).alias("zero_pairs"),
-        )
-    )
+    sums = {
+        "dot": c("a_w") * c("b_w"),
+        "sq_a": c("a_w2") * c("b_n"),
+        "sq_b": c("a_n") * c("b_w2"),
+        "root_dot": c("a_rw") * c("b_rw"),
+        "kl_sum": c("a_wlnw") * c("b_n") - c("a_w") * c("b_lnw"),
+        "kl_back": c("b_wlnw") * c("a_n") - c("b_w") * c("a_lnw"),
+        "zero_pairs": c("a_zeros") * c("b_n") + c("a_n") * c("b_zeros"),
+    }
+    names = sorted({name for m in measures for name in _SUMS_OF[m]})
+    pair = (c("a_no") * F.lit(_NUMBERS) + c("b_no")).alias("pair")
+    matched = salted_term_join(a, b, "a_term", "b_term", condition, split_rows, (["a_no"], ["b_no"]))
+    summed = matched.select(pair, *[sums[name].alias(name) for name in names]).groupBy("pair").agg(*[F.sum(name).alias(name) for name in names])
+    first, second = F.expr(f"pair div {_NUMBERS}"), c("pair") % _NUMBERS
+    one_way = F.struct(first.alias("a_no"), second.alias("b_no"), *names)
+    if not mirrored:
+        return summed.select(one_way.alias("p")).select("p.*")
+    swapped = {"kl_sum": "kl_back", "kl_back": "kl_sum"}
+    other_way = F.struct(second.alias("a_no"), first.alias("b_no"), *[c(swapped.get(name, name)).alias(name) for name in names])
+    both = F.when(first == second, F.array(one_way)).otherwise(F.array(one_way, other_way))
+    return summed.select(F.explode(both).alias("p")).select("p.*")
 
 
 def similarity_matrix(
@@ -233,18 +275,18 @@ def similarity_matrix(
     unknown = set(measures) - set(MEASURES)
     if unknown:
         raise ValueError(f"unknown similarity measures: {sorted(unknown)}")
-    pairs = pair_sums(topic_terms, period_gap, split_rows, condition)
+    topics = numbered_topics(topic_terms)
     c = F.col
-    if {"cosine_full", "bhattacharyya"} & set(measures):
-        totals = topic_totals(topic_terms)
-        ta = totals.select(*TOPIC, c("total").alias("a_total"), c("total2").alias("a_total2"))
-        tb = totals.select(
-            c("topic_id").alias("topic_id2"),
-            c("period").alias("period2"),
-            c("total").alias("b_total"),
-            c("total2").alias("b_total2"),
-        )
-        pairs = pairs.join(ta, TOPIC).join(tb, ["topic_id2", "period2"])
+    ta = topics.select(c("no").alias("a_no"), *TOPIC, c("total").alias("a_total"), c("total2").alias("a_total2"))
+    tb = topics.select(
+        c("no").alias("b_no"),
+        c("topic_id").alias("topic_id2"),
+        c("period").alias("period2"),
+        c("total").alias("b_total"),
+        c("total2").alias("b_total2"),
+    )
+    pairs = pair_sums(topic_terms, topics, measures, period_gap, split_rows, condition)
+    pairs = pairs.join(ta, "a_no").join(tb, "b_no")
     out = [c(k) for k in PAIR]
     for m in measures:
         if m == "cosine":
