@@ -148,6 +148,17 @@ def test_search_returns_the_best_of_all_documents(spark, monkeypatch, at_once):
         assert sorted(got[k]) == plain_search(texts, query, 20), query
 
 
+def test_a_search_task_holds_one_part_of_the_index_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "PART_BYTES", 1000)
+    texts = spark.range(400).selectExpr("id AS doc_id", "concat('word', id % 7, repeat(' more', CAST(id % 90 AS int))) AS text").coalesce(1)
+    rows = texts.toArrow().to_batches()
+    sizes = [sum(len(ids) for ids in part["doc_ids"].to_pylist()) for part in ranked_search._grouped(iter(rows), 400, 18_000)]
+    assert sum(sizes) == 400 and len(sizes) > 50
+    index = ranked_search.build_index(texts)
+    read = list(ranked_search._parts(iter(index.parts.toArrow().to_batches())))
+    assert sum(len(ids) for part in read for ids in part["doc_ids"].to_pylist()) == 400
+
+
 def test_search_of_odd_rows(spark, docs):
     index = ranked_search.build_index(docs)
     found = ranked_search.search(index, spark.createDataFrame([(1, "be"), (None, "b2b"), (1, "not")], "item_id bigint, text string"))

@@ -6,6 +6,9 @@ of equal ``m`` and orders each term's postings there by ``tf``.  A search works
 the impact of a term once for each ``tf``, and from the highest ones a bound on
 what a query can score in the group.  Groups are visited from the highest bound
 down, and are left out once the bound is below the results already found.
+
+Groups lie in Arrow files, in parts made from a few megabytes of text.  Tasks read
+these one at a time, so what a task holds does not grow with the documents.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.llm.distinct_words import PART_BYTES, numbered_words, parts
-from weftgraph.llm.storage import broadcast_if_small, kept
+from weftgraph.llm.storage import broadcast_if_small, kept, new_file, opened
 from weftgraph.llm.words import table, text_bytes
 from weftgraph.operators.ordering import top_k_per_group
+from weftgraph.session import scratch_path
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -78,47 +83,79 @@ def _in_order(batches: Iterator[pa.RecordBatch], documents: int, terms: int) ->
                 yield m[rows], batch.take(pa.array(rows))
 
 
-def _grouper(documents: int, terms: int):
+def _grouped(batches: Iterator[pa.RecordBatch], documents: int, terms: int) -> Iterator[pa.RecordBatch]:
+    """The groups of a few megabytes of text at a time."""
+    for m, part in _in_order(batches, documents, terms):
+        numbers, bounds, words = numbered_words(part["text"], TERM_BYTES, _FOLD)
+        new = np.append(True, np.diff(m) != 0)
+        group, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        document = np.repeat(np.arange(len(m)), np.diff(bounds))
+        postings, tf = np.unique(document * len(words) + numbers, return_counts=True)
+        document, term = np.divmod(postings, max(1, len(words)))
+        order = np.lexsort((tf, term, group[document]))
+        document, term, tf = document[order], term[order], tf[order]
+        key = group[document] * len(words) + term
+        starts = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
+        held = np.diff(np.append(starts, len(key)))
+        edges = np.arange(len(first) + 1)
+        by_term, by_posting = np.searchsorted(group[document[starts]], edges), np.searchsorted(group[document], edges)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(m[first]),
+                _lists(np.append(first, len(m)), part["doc_id"]),
+                _lists(by_term, words.take(pa.array(term[starts])).cast(pa.string())),
+                _lists(by_term, pa.array(held, pa.int32())),
+                _lists(by_posting, pa.array(tf, pa.int32())),
+                _lists(by_posting, pa.array(document - first[group[document]], pa.int32())),
+            ],
+            ["m", "doc_ids", "terms", "held", "tf", "document"],
+        )
+
+
+def _indexer(folder: str, documents: int, terms: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for m, part in _in_order(batches, documents, terms):
-            numbers, bounds, words = numbered_words(part["text"], TERM_BYTES, _FOLD)
-            new = np.append(True, np.diff(m) != 0)
-            group, first = np.cumsum(new) - 1, np.flatnonzero(new)
-            document = np.repeat(np.arange(len(m)), np.diff(bounds))
-            postings, tf = np.unique(document * len(words) + numbers, return_counts=True)
-            document, term = np.divmod(postings, max(1, len(words)))
-            order = np.lexsort((tf, term, group[document]))
-            document, term, tf = document[order], term[order], tf[order]
-            key = group[document] * len(words) + term
-            starts = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
-            held = np.diff(np.append(starts, len(key)))
-            edges = np.arange(len(first) + 1)
-            by_term, by_posting = np.searchsorted(group[document[starts]], edges), np.searchsorted(group[document], edges)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(m[first]),
-                    _lists(np.append(first, len(m)), part["doc_id"]),
-                    _lists(by_term, words.take(pa.array(term[starts])).cast(pa.string())),
-                    _lists(by_term, pa.array(held, pa.int32())),
-                    _lists(by_posting, pa.array(tf, pa.int32())),
-                    _lists(by_posting, pa.array(document - first[group[document]], pa.int32())),
-                ],
-                ["m", "doc_ids", "terms", "held", "tf", "document"],
-            )
+        path, count = new_file(folder, ".arrow"), 0
+        groups = _grouped(batches, documents, terms)
+        first = next(groups, None)
+        if first is not None:
+            files, name = opened(path)
+            files.create_dir(name.rpartition("/")[0])
+            with files.open_output_stream(name) as out, pa.ipc.new_file(out, first.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file:
+                for count, part in enumerate(chain([first], groups), 1):
+                    file.write_batch(part)
+        yield pa.RecordBatch.from_pydict({"path": pa.array([path] * count, pa.string()), "part": pa.array(range(count), pa.int32())})
 
     return run
 
 
+def _parts(batches: Iterator[pa.RecordBatch], columns: list[int] | None = None) -> Iterator[pa.RecordBatch]:
+    """The parts of the index that the rows ``path, part`` name, one at a time."""
+    for batch in batches:
+        for path, rows in groupby(batch.to_pylist(), key=lambda r: r["path"]):
+            files, name = opened(path)
+            with files.open_input_file(name) as source, pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=columns or [])) as file:
+                for row in rows:
+                    yield file.get_batch(row["part"])
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each part hold each of its terms."""
+    for part in _parts(batches, [2, 3]):
+        words = part["terms"].flatten().dictionary_encode()
+        held = np.bincount(words.indices.to_numpy(), part["held"].flatten().to_numpy(), len(words.dictionary))
+        yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(held.astype(np.int64))], ["term", "held"])
+
+
 @dataclass(frozen=True)
 class StratifiedIndex:
-    """``groups`` of documents with equal ``m``; how many documents have a term.
+    """Where the ``parts`` of the index lie, ``path, part``; how many documents have a term.
 
-    A group has ``doc_ids``, its ``terms``, how many documents ``held`` each, and,
+    A part holds groups of documents with equal ``m``.  A group has ``doc_ids``, its ``terms``, how many documents ``held`` each, and,
     term by term, ``tf`` and the ``document``'s place in ``doc_ids`` for each of these.
-    Every task that built the index has groups of its own, so an ``m`` has several.
+    Every part has groups of its own, so an ``m`` has several.
     """
 
-    groups: DataFrame
+    parts: DataFrame
     documents: int
 
 
@@ -134,8 +171,11 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     total = rows.mapInArrow(_sizes, "documents bigint, terms bigint").agg(F.sum("documents").alias("documents"), F.sum("terms").alias("terms")).first()
     documents, terms = total["documents"] or 0, total["terms"] or 1
     # Every task groups the documents it reads: no text is shuffled, and a common m is no hot key.
-    schema = "m bigint, doc_ids array<bigint>, terms array<string>, held array<int>, tf array<int>, document array<int>"
-    return StratifiedIndex(kept(rows.mapInArrow(_grouper(documents, terms), schema), "search-index"), documents)
+    folder = scratch_path(docs.sparkSession, "search-index")
+    parts = kept(rows.mapInArrow(_indexer(folder, documents, terms), "path string, part int"), "search-index-parts")
+    # Parts are dealt out evenly, to as many tasks as wrote them.
+    tasks = max(1, parts.select("path").distinct().count())
+    return StratifiedIndex(parts.repartitionByRange(tasks, "path", "part"), documents)
 
 
 @dataclass
@@ -197,7 +237,7 @@ def _searcher(queries: _Queries, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query = score = doc_id = np.zeros(0, np.int64)
         least = np.zeros(queries.count, np.int64)  # the k-th best score of each query so far
-        for batch in batches:
+        for batch in _parts(batches):
             groups = [_Group({c: batch[c][i] for c in batch.schema.names}, queries) for i in range(batch.num_rows)]
             for group in sorted(groups, key=lambda g: -g.bounds.max(initial=0)):
                 wanted = (group.bounds > 0) & (group.bounds >= least)
@@ -240,7 +280,7 @@ def search(index: StratifiedIndex, queries: DataFrame, k: int = 50, id_column: s
     """
     asked = queries.select(F.col(id_column).alias("item_id"), F.explode(terms_of(F.col(text_column).cast("string"))).alias("term")).distinct()
     asked = kept(asked, "query-terms")
-    in_groups = index.groups.select(F.explode(F.arrays_zip("terms", "held")).alias("t")).select(F.col("t.terms").alias("term"), "t.held")
+    in_groups = index.parts.mapInArrow(_held, "term string, held bigint")
     found = in_groups.join(broadcast_if_small(asked.select("term").distinct()), "term").groupBy("term").agg(F.sum("held").alias("df"))
     weight = F.floor(1000 * F.log((2 * F.lit(index.documents) + 2) / (2 * F.col("df") + 1))).alias("weight")
     weighted = kept(asked.join(found, "term").select("item_id", "term", weight).where("weight > 0"), "weighted-terms")
@@ -248,7 +288,7 @@ def search(index: StratifiedIndex, queries: DataFrame, k: int = 50, id_column: s
     results = []
     for n in range(max(1, passes)):
         some, ids = _collected(weighted.where(F.pmod(F.xxhash64("item_id"), F.lit(max(1, passes))) == n))
-        best = index.groups.mapInArrow(_searcher(some, k), "query bigint, doc_id bigint, score bigint")
+        best = index.parts.mapInArrow(_searcher(some, k), "query bigint, doc_id bigint, score bigint")
         ranked = top_k_per_group(best, ["query"], k, [F.desc("score"), "doc_id"], salt_by="doc_id")
         names = queries.sparkSession.createDataFrame(list(enumerate(ids)), f"query bigint, item_id {weighted.schema['item_id'].dataType.simpleString()}")
         results.append(ranked.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score"))
