@@ -63,3 +63,8 @@ def test_fitted_topics_separate_two_themes(spark):
     for r in fitted.collect():
         words.setdefault((r.period, r.topic_id), set()).add(r.term_id)
     assert sorted(map(sorted, words.values())) == sorted(sorted(t.split()) for t in themes)
+
+
+def test_ids_with_the_same_words_are_one_term(spark):
+    vocab = spark.createDataFrame([(1, "a_b"), (2, "A b"), (3, "c"), (3, "d"), (4, "d"), (5, "d"), (5, "C"), (6, "--")], "id long, term string")
+    assert {tuple(r) for r in paper_topics.alike_terms(vocab).collect()} == {(1, 1, 2), (2, 1, 2), (3, 3, 2), (5, 3, 2), (4, 4, 1)}

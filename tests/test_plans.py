@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weftgraph.operators.components import _large_star, _small_star
 from weftgraph.operators.ordering import dense_number
 from weftgraph.operators.property_graph import PropertyGraph
-from weftgraph.plans import knowledge, links, social, topics, viewcounts
+from weftgraph.plans import knowledge, links, paper_topics, social, topics, viewcounts
 
 QUERIES = [
     topics.topic_cosine,
@@ -42,6 +42,13 @@ def test_matched_topics_move_as_one_number(spark, sf0001):
     assert not any("period2" in k for k in keys)
 
 
+def test_runs_of_words_are_looked_up_before_they_move(spark):
+    texts = spark.createDataFrame([("p", "a b a")], "id string, text string")
+    vocab = spark.createDataFrame([(1, "a"), (2, "b_a")], "id long, term string")
+    text = plan_text(paper_topics.term_occurrences(texts, vocab, "id", "text"))
+    assert "BroadcastHashJoin [run" in text and "hashpartitioning(run" not in text
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     text = plan_text(knowledge.triples_subject_lookup(spark, sf0001))
     pushed = text.split("PushedFilters: [")[1].split("]")[0]
