@@ -7,12 +7,12 @@ functions return doubles, with exact or bounded-error quartiles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftgraph.operators.ordering import dense_number
-from weftgraph.session import cut_lineage
+from weftgraph.session import written
 
 STAT_COLUMNS = ["column", "n", "mean", "stddev", "min", "q1", "median", "q3", "max"]
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
@@ -35,41 +35,30 @@ def _moments(long: DataFrame) -> DataFrame:
     )
 
 
-def describe_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_exact(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample stddev, min, quartiles and max of each column.
 
     A quartile q is the smallest value with at least q*n values at or below
-    it.  Values are numbered in a distributed sort (no single task holds a
-    column, and repeated values are split by a row tiebreaker), and the
-    three ranks ceil(q*n) are picked out with a join.
+    it.  Approximate percentiles just below and above each quartile enclose it,
+    so only the values between the two, a few in ``accuracy``, are told apart and
+    put in order; all others are merely counted.
     """
-    # A row tiebreaker, fixed by a checkpoint, lets the range partitioning
-    # split a value that repeats many times instead of sending it to one task.
-    long = cut_lineage(_long(df, columns).withColumn("_row", F.monotonically_increasing_id()))
+    long = _long(written(df.select(*columns), None, "described"), columns)
+    # Twice the error of the approximation on either side.
+    ends = [q + side * 2 / accuracy for _, q in QUARTILES for side in (-1, 1)]
+    near = long.groupBy("column").agg(F.min("value").alias("least"), F.percentile_approx("value", ends, accuracy).alias("ends"))
     moments = _moments(long)
-    numbered = dense_number(long, ["column", "value", "_row"], "pos")
+    value, ends_at = F.col("value"), [F.col("ends")[i] for i in range(len(ends))]
+    brackets = list(zip(ends_at[::2], ends_at[1::2]))
+    enclosed = reduce(Column.__or__, [value.between(low, high) for low, high in brackets])
+    # Other values count with the end of the bracket below them, where the quartile has been reached.
+    below = F.greatest("least", *[F.when(high < value, high) for _, high in brackets])
     # One row per summarised column: a proven bound, so it is broadcast.
-    starts = numbered.groupBy("column").agg(F.min("pos").alias("start"))
-    ranked = numbered.join(F.broadcast(starts), "column").select(
-        "column", "value", (F.col("pos") - F.col("start") + 1).alias("rank")
-    )
-    wanted = moments.select(
-        "column",
-        *[
-            F.greatest(F.ceil(F.col("n") * F.lit(q)), F.lit(1)).alias(name)
-            for name, q in QUARTILES
-        ],
-    )
-    picks = [
-        ranked.join(
-            F.broadcast(wanted.select("column", F.col(name).alias("rank"))), ["column", "rank"]
-        ).select("column", F.col("value").alias(name))
-        for name, _ in QUARTILES
-    ]
-    out = moments
-    for p in picks:
-        out = out.join(p, "column", "left")
-    return out.select(*STAT_COLUMNS)
+    counted = long.join(F.broadcast(near), "column").groupBy("column", F.when(enclosed, value).otherwise(below).alias("value")).agg(F.count(F.lit(1)).alias("k"))
+    reached = counted.select("column", "value", F.sum("k").over(Window.partitionBy("column").orderBy("value")).alias("rank"))
+    picks = [F.min(F.when(F.col("rank") >= F.greatest(F.ceil(F.col("n") * F.lit(q)), F.lit(1)), value)).alias(name) for name, q in QUARTILES]
+    quartiles = reached.join(F.broadcast(moments.select("column", "n")), "column").groupBy("column").agg(*picks)
+    return moments.join(quartiles, "column").select(*STAT_COLUMNS)
 
 
 def describe_approx(
