@@ -37,9 +37,14 @@ def test_no_python_and_no_product(spark, sf0001, query):
 
 
 def test_matched_topics_move_as_one_number(spark, sf0001):
-    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(topics.topic_cosine(spark, sf0001)))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(topics.topic_adjacent_periods(spark, sf0001)))
     assert any(k.startswith("pair#") for k in keys)
     assert not any("period2" in k for k in keys)
+    # Where all pairs are wanted, they are summed by that number in the task that matches them.
+    text = plan_text(topics.topic_cosine(spark, sf0001))
+    assert re.search(r"keys=\[block#\w+, pair#\w+\]", text)
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", text)) == 1
+    assert not re.search(r"hashpartitioning\([^)]*(?:pair|period2)", text)
 
 
 def test_runs_of_words_are_looked_up_before_they_move(spark):
