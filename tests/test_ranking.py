@@ -15,6 +15,7 @@ from weftgraph.operators.propagate import EdgeSpread
 from weftgraph.plans import links as plans
 from weftgraph.operators.ranking import LinkGraph, adjacency, rank_correlation, score_delta, vertex_count
 from weftgraph.plans.links import ranked
+from weftgraph.session import cut_lineage
 from weftgraph.sources.loaders import load_links
 
 MAIN = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("c", "e"), ("d", "c")]
@@ -168,6 +169,15 @@ def test_hot_sender_is_spread_over_partitions(spark):
     assert len(got) == 300 and all(v == 2.0 for k, v in got.items() if k in {"t0", "t99"})
 
 
+@pytest.mark.parametrize("shard_rows", SHARDS)
+def test_a_step_moves_values_and_not_edges(spark, shard_rows):
+    g = graph(spark, MAIN, shard_rows)
+    step = g.forward.send(cut_lineage(g.initial_ranks()), "id", "score")
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    joined = plan[plan.index("ShuffledHashJoin") : plan.index("InMemoryTableScan")]
+    assert joined.count(" Exchange hashpartitioning(") == 1
+
+
 def test_a_changed_table_is_ranked_anew_and_nothing_stays_cached(spark):
     def ranks(pairs, folder):
         spark.createDataFrame(pairs, "src string, dst string").write.mode("overwrite").parquet(f"{folder}/links.parquet")
