@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weftgraph.operators import similarity
 from weftgraph.plans import paper_topics
@@ -27,6 +29,20 @@ def test_matched_terms_of_topics_stay_in_their_task(spark):
     assert {(r.a_no, r.b_no): round(r.dot, 12) for r in got} == {k: round(v, 12) for k, v in dots.items() if v} and len(got) == len({(r.a_no, r.b_no) for r in got})
 
 
+@pytest.mark.parametrize("measure, lists", [("cosine", "n:array<bigint>,w:array<double>,w2:array<double>")])
+def test_cells_of_a_term_travel_as_the_lists_that_a_measure_needs(spark, measure, lists):
+    _, terms = made_up_topics(spark, 9)
+    plan = similarity.pair_sums(terms, similarity.numbered_topics(terms), [measure])._jdf.queryExecution().executedPlan().toString()
+    assert f"struct<own:int,no:array<int>,{lists}>" in plan and "term" not in plan
+
+
+def test_cells_without_a_partner_stay_behind(spark):
+    terms = spark.createDataFrame([("2001", f"{t}", t, 1.0) for t in range(6)], "period string, term_id string, topic_id long, weight double")
+    cells = similarity.topic_cells(terms).select(F.col("topic_id").alias("no"), "term_id", "w")
+    matched = similarity._matched_topics(similarity._cells_by_term(cells, 6, 3, ["w"]), 3, ["w"])
+    assert sorted((r.block, r.a_no, r.b_no) for r in matched.collect()) == [(0, 0, 0), (0, 1, 1), (2, 2, 2), (2, 3, 3), (5, 4, 4), (5, 5, 5)]
+
+
 def test_papers_find_the_best_topic_over_all_blocks(spark, monkeypatch):
     monkeypatch.setattr(paper_topics, "BLOCK_PAPERS", 2)
     monkeypatch.setattr(paper_topics, "BLOCK_TOPICS", 2)

@@ -19,7 +19,9 @@ The matched cells far outnumber everything else: their number grows with the
 square of the topics that share a term.  Where no condition narrows the pairs,
 they never move between tasks.  Topics are dealt to blocks, every two blocks
 meet in one task, and that task matches and sums their cells; each pair is
-summed once and mirrored afterwards.  Only the cells move, once per block.
+summed once and mirrored afterwards.  Only the cells move, at most once per
+block: a term's cells are brought together first, so they travel as plain
+lists, and only to those blocks where the term has a partner for them.
 
 With a condition, cells are joined by term.  A term held by very many topics
 would put all of its pairs in one task, and their number is the square of its cells.  The cells of such a hot term (more
@@ -130,7 +132,7 @@ def numbered_topics(topic_terms: DataFrame) -> DataFrame:
     return written(dense_number(topic_totals(topic_terms), TOPIC, "no"), None, "topics")
 
 
-def _side(cells: DataFrame, side: str, with_year: bool) -> DataFrame:
+def _side(cells: DataFrame, side: str, columns: Sequence[str], with_year: bool) -> DataFrame:
     suffix = "" if side == "a" else "2"
     cols = [
         F.col("topic_id").alias("topic_id" + suffix),
@@ -138,7 +140,7 @@ def _side(cells: DataFrame, side: str, with_year: bool) -> DataFrame:
         F.col("no").alias(f"{side}_no"),
         F.col("term_id").alias(f"{side}_term"),
     ]
-    cols += [F.col(c).alias(f"{side}_{c}") for c in _CELL_SUMS]
+    cols += [F.col(c).alias(f"{side}_{c}") for c in columns]
     if with_year:
         cols.append(four_digit_year("period").alias(f"{side}_year"))
     out = cells.select(*cols)
@@ -220,16 +222,33 @@ def matched_in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     return met.select("block", F.explode("a").alias("a"), "b").select("block", "a", F.explode("b").alias("b"))
 
 
-def _matched_topics(cells: DataFrame, topics: int, columns: Sequence[str], block_topics: int) -> DataFrame:
+def _topic_blocks(topics: int, block_topics: int) -> int:
+    """Number of blocks: few, as each gets a copy of the cells, but enough pairs of blocks to keep a cluster busy."""
+    return max(math.ceil(topics / block_topics), min(5, math.ceil(topics / 100)), 1)
+
+
+def _cells_by_term(cells: DataFrame, topics: int, blocks: int, columns: Sequence[str]) -> DataFrame:
+    """``parts``: per term, a list of ``own``, a block of topics, and its cells as one list per column.
+
+    A term has at most one cell per topic, so its lists stay small however often it occurs.
+    """
+    own = F.expr(f"CAST(no DIV {max(math.ceil(topics / blocks), 1)} AS int)").alias("own")
+    cell = F.struct(F.col("no").cast("int").alias("no"), *columns).alias("cell")
+    listed = cells.select("term_id", own, cell).repartition("term_id").groupBy("term_id", "own").agg(F.collect_list("cell").alias("cells"))
+    part = F.struct("own", *[F.col(f"cells.{name}").alias(name) for name in ("no", *columns)])
+    return listed.groupBy("term_id").agg(F.collect_list(part).alias("parts")).select("parts")
+
+
+def _matched_topics(by_term: DataFrame, blocks: int, columns: Sequence[str]) -> DataFrame:
     """``block`` and the cells ``a_*`` and ``b_*`` that share a term, for every two topics with ``a_no <= b_no``."""
-    k = max(math.ceil(topics / block_topics), min(8, math.ceil(topics / 100)), 1)
-    own, other = F.expr(f"CAST(no DIV {max(math.ceil(topics / k), 1)} AS int)"), F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
-    dealt = cells.select("term_id", F.struct("no", *columns).alias("cell"), own.alias("own")).withColumn("other", other)
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    sides = [F.when(F.col("own") == end, F.col("cell")).alias(side) for side, end in (("a", low), ("b", high))]
-    block = (high * (high + 1) / 2).cast("int") + low
-    matched = matched_in_blocks(dealt.select(block.alias("block"), F.col("term_id").alias("term"), *sides), k * (k + 1) // 2).where("a.no <= b.no")
-    return matched.select("block", *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("a", "b") for name in ("no", *columns)])
+    names = ("no", *columns)
+    sides = by_term.select(F.explode("parts").alias("a"), "parts").select("a", F.explode("parts").alias("b")).where("a.own <= b.own")
+    block = F.expr("CAST(b.own * (b.own + 1) / 2 AS int) + a.own").alias("block")
+    met = sides.select(block, *[F.struct(*[f"{side}.{name}" for name in names]).alias(side) for side in ("a", "b")])
+    met = met.repartitionById(blocks * (blocks + 1) // 2, F.col("block"))
+    a, b = (F.arrays_zip(*[F.col(f"{side}.{name}").alias(name) for name in names]) for side in ("a", "b"))
+    matched = met.select("block", F.explode(a).alias("a"), b.alias("b")).select("block", "a", F.explode("b").alias("b")).where("a.no <= b.no")
+    return matched.select("block", *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("a", "b") for name in names])
 
 
 def pair_sums(
@@ -249,8 +268,9 @@ def pair_sums(
     """
     numbers = topics.select("no", *[F.col(k).alias("_" + k) for k in TOPIC])
     same = F.col("topic_id").eqNullSafe(F.col("_topic_id")) & F.col("period").eqNullSafe(F.col("_period"))
-    cells = topic_cells(topic_terms).join(numbers, same).select("no", *TOPIC, "term_id", *_CELL_SUMS)
-    cells = written(cells, None, "topic-cells")
+    names = sorted({name for m in measures for name in _SUMS_OF[m]})
+    columns = sorted({column for name in names for column in _CELLS_OF[name]})
+    cells = topic_cells(topic_terms).join(numbers, same).select("no", *TOPIC, "term_id", *columns)
     with_year = period_gap is not None
     mirrored = not with_year and condition is None
     if with_year:
@@ -266,13 +286,15 @@ def pair_sums(
         "kl_back": c("b_wlnw") * c("a_n") - c("b_w") * c("a_lnw"),
         "zero_pairs": c("a_zeros") * c("b_n") + c("a_n") * c("b_zeros"),
     }
-    names = sorted({name for m in measures for name in _SUMS_OF[m]})
-    pair = (c("a_no") * F.lit(_NUMBERS) + c("b_no")).alias("pair")
+    pair = (c("a_no").cast("bigint") * F.lit(_NUMBERS) + c("b_no")).alias("pair")
     if mirrored:
-        columns = sorted({column for name in names for column in _CELLS_OF[name]})
-        matched, keys = _matched_topics(cells, topics.count(), columns, min(split_rows, BLOCK_TOPICS)), ["block", "pair"]
+        count = topics.count()
+        blocks = _topic_blocks(count, min(split_rows, BLOCK_TOPICS))
+        by_term = written(_cells_by_term(cells, count, blocks, columns), None, "topic-cells")
+        matched, keys = _matched_topics(by_term, blocks, columns), ["block", "pair"]
     else:
-        sides = (_side(cells, side, with_year) for side in ("a", "b"))
+        cells = written(cells, None, "topic-cells")
+        sides = (_side(cells, side, columns, with_year) for side in ("a", "b"))
         matched, keys = salted_term_join(*sides, "a_term", "b_term", condition, split_rows, (["a_no"], ["b_no"])), ["pair"]
     summed = matched.select(*keys[:-1], pair, *[sums[name].alias(name) for name in names]).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names])
     first, second = F.expr(f"pair div {_NUMBERS}"), c("pair") % _NUMBERS
