@@ -207,3 +207,13 @@ def test_rank_correlation_shares_positions_of_equal_scores(spark):
     assert pages == 4 and abs(value - 0.9486832980505138) < 1e-12
     assert correlation(up, scores(1.0, 1.0, 1.0, 1.0)) == (4, None)
     assert correlation(up, scores()) == (0, None)
+
+
+def test_numbered_graph_sends_numbers_and_gives_the_same_scores(spark):
+    links = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("long name", "c"), ("b", "b")], "src string, dst string")
+    graph = LinkGraph(links)
+    assert dict(graph.numbered.forward.edges.dtypes)["receiver"] == "bigint"
+    for run in (lambda g: g.hits(3), lambda g: g.pagerank(3), lambda g: g.pagerank_until()[0]):
+        plain, numbered = ({r[0]: [x and round(x, 12) for x in r[1:]] for r in df.collect()} for df in (run(graph), graph.named(run(graph.numbered))))
+        assert plain == numbered
+    graph.release()

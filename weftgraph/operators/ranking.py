@@ -88,6 +88,8 @@ class LinkGraph:
     _forward: EdgeSpread | None = None
     _backward: EdgeSpread | None = None
     _vertices: DataFrame | None = None
+    _numbers: DataFrame | None = None
+    _numbered: LinkGraph | None = None
 
     @property
     def forward(self) -> EdgeSpread:
@@ -111,12 +113,35 @@ class LinkGraph:
     def vertex_total(self) -> int:
         return self.vertices.count()
 
+    @property
+    def numbered(self) -> LinkGraph:
+        """The same graph with a number for each id; :meth:`named` gives the ids back.
+
+        Every step sends about one value per link, and numbers are shorter to
+        send and quicker to match than text.  Numbering moves all links
+        twice, so it pays for runs of many steps.
+        """
+        if self._numbered is None:
+            self._numbers = cut_lineage(dense_number(vertices(self.links), ["id"], "no"))
+            links = self.links
+            for end in ("src", "dst"):
+                links = links.join(self._numbers.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("no", end)
+            self._numbered = LinkGraph(cut_lineage(links), self.shard_rows, _vertices=self._numbers.select(F.col("no").alias("id")))
+        return self._numbered
+
+    def named(self, scores: DataFrame) -> DataFrame:
+        """``scores`` of :attr:`numbered` with the ids of this graph."""
+        others = [c for c in scores.columns if c != "id"]
+        return self._numbers.join(scores.withColumnRenamed("id", "no"), "no").select("id", *others)
+
     def release(self) -> None:
         """Drop the persisted edges; ranks and scores already computed stay."""
         for spread in (self._forward, self._backward):
             if spread is not None:
                 spread.release()
         self._forward = self._backward = None
+        if self._numbered is not None:
+            self._numbered.release()
 
     # -------------------------------------------------------------- PageRank
 

@@ -164,25 +164,29 @@ def pagerank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_pagerank(spark, link_table(spark, data_dir), path, 5)
 
 
+def _hits(spark: SparkSession, data_dir: str, norm: str = "sqrt") -> DataFrame:
+    return _analysed(spark, data_dir, lambda graph: graph.named(graph.numbered.hits(10, norm)))
+
+
 def hits_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """HITS after 10 rounds with square-root rescaling."""
-    return _analysed(spark, data_dir, lambda graph: graph.hits(10))
+    return _hits(spark, data_dir)
 
 
 def hits_scores_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook HITS after 10 rounds (Euclidean normalisation)."""
-    return _analysed(spark, data_dir, lambda graph: graph.hits(10, norm="l2"))
+    return _hits(spark, data_dir, "l2")
 
 
 def hits_top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best hubs: ``rank, id, hub``."""
-    scores = _analysed(spark, data_dir, lambda graph: graph.hits(10)).where(F.col("hub").isNotNull())
+    scores = _hits(spark, data_dir).where(F.col("hub").isNotNull())
     return ranked(scores, 5, "hub")
 
 
 def hits_top_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best authorities: ``rank, id, authority``."""
-    scores = _analysed(spark, data_dir, lambda graph: graph.hits(10)).where(F.col("authority").isNotNull())
+    scores = _hits(spark, data_dir).where(F.col("authority").isNotNull())
     return ranked(scores, 5, "authority")
 
 
