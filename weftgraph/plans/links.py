@@ -210,7 +210,8 @@ def rank_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _analysed(spark, data_dir, lambda graph: _rank_report(spark, graph, out_dir))
 
 
-def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str) -> LinkReport:
+def _rank_report(spark: SparkSession, named: LinkGraph, out_dir: str) -> LinkReport:
+    graph = named.numbered
     seen: dict[int, DataFrame] = {}
     conv, done = graph.pagerank_until(snapshots=seen)
     last = max(seen) if seen else 0
@@ -220,12 +221,10 @@ def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str) -> LinkRep
         last += 1
         seen[last] = ranks
     pr4, pr9 = seen[4], seen[9]
-    hits = graph.hits(10)
     table = (
-        graph.vertices.join(pr4.withColumnRenamed("score", "pr4"), "id", "left")
+        graph.hits(10).join(pr4.withColumnRenamed("score", "pr4"), "id", "left")
         .join(pr9.withColumnRenamed("score", "pr9"), "id", "left")
         .join(conv.withColumnRenamed("score", "pr_conv"), "id", "left")
-        .join(hits, "id", "left")
         .select(
             "id",
             "pr4",
@@ -236,16 +235,20 @@ def _rank_report(spark: SparkSession, graph: LinkGraph, out_dir: str) -> LinkRep
             "authority",
         )
     )
+    table = written(named.named(table), out_dir, "page_ranks")
+
+    def best(k: int, column: str, name: str) -> DataFrame:
+        return ranked(table.where(F.col(column).isNotNull()).select("id", F.col(column).alias(name)), k, name)
+
     reports = {
-        "top_pr4": ranked(pr4, 10),
-        "top_pr9": ranked(pr9, 10),
-        "top_delta": ranked(ranking.score_delta(pr4, pr9), 10, "delta"),
-        "top_hubs": ranked(hits.where(F.col("hub").isNotNull()), 5, "hub"),
-        "top_authorities": ranked(hits.where(F.col("authority").isNotNull()), 5, "authority"),
+        "top_pr4": best(10, "pr4", "score"),
+        "top_pr9": best(10, "pr9", "score"),
+        "top_delta": best(10, "delta", "delta"),
+        "top_hubs": best(5, "hub", "hub"),
+        "top_authorities": best(5, "authority", "authority"),
         "converged_updates": spark.range(1).select(F.lit(done).cast("int").alias("updates")),
     }
-    reports = {name: written(df, out_dir, name) for name, df in reports.items()}
-    return LinkReport(written(table, out_dir, "page_ranks"), reports, done)
+    return LinkReport(table, {name: written(df, out_dir, name) for name, df in reports.items()}, done)
 
 
 def link_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
